@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortix.functions.dates import ntz_literal
 
@@ -23,9 +24,16 @@ def distinct_by(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key, for tables whose equal-key rows are whole-row copies.
 
     Planned as a hash aggregate with a map-side partial step, so a key
-    copied many times is collapsed before the shuffle.
+    copied many times is collapsed before the shuffle. Rows with text
+    columns are made distinct on all columns (a hash aggregate on grouping
+    keys), which equals keeping one row per key when equal keys are copies
+    and avoids the sort-based aggregate that keeping the first of each text
+    column needs.
     """
-    return df.dropDuplicates([key] if isinstance(key, str) else key)
+    keys = [key] if isinstance(key, str) else key
+    if any(isinstance(f.dataType, StringType) for f in df.schema.fields if f.name not in keys):
+        return df.distinct()
+    return df.dropDuplicates(keys)
 
 
 def count_by(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:

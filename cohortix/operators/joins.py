@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def left_chain(root: DataFrame, steps: list[tuple[DataFrame, str]]) -> DataFrame:
@@ -22,15 +23,19 @@ def attach(df: DataFrame, agg: DataFrame, key: str) -> DataFrame:
 def left_join_nullable_key(df: DataFrame, dims: list[DataFrame], key: str) -> DataFrame:
     """Left-joins dimension tables on a key that is often NULL.
 
-    A NULL key matches nothing, but in a shuffle join all NULL-key rows hash
-    to one partition. Those rows skip the join and get NULL dimension
-    columns; only keyed rows are shuffled. Dimension tables must be unique on
-    ``key``.
+    A NULL key matches nothing, but in a shuffle join every NULL-key row
+    hashes to the same partition, which becomes one huge task when most
+    rows lack the key (browsing sessions have no trip). For text keys, a
+    NULL is replaced by a salt derived from the row's own values, prefixed
+    with a control character no real key carries: it spreads those rows
+    evenly and still matches nothing. The plan stays a single pass over
+    ``df``. Other key types join as they are and rely on adaptive skew-join
+    splitting. Dimension tables must be unique on ``key``.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    unkeyed = df.where(F.col(key).isNull())
+    if not isinstance(df.schema[key].dataType, StringType):
+        return left_chain(df, [(dim, key) for dim in dims])
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    out = df.withColumn("__join_key", F.coalesce(F.col(key), salt))
     for dim in dims:
-        keyed = keyed.join(dim, key, "left")
-        extra = [c for c in dim.columns if c != key]
-        unkeyed = unkeyed.withColumns({c: F.lit(None).cast(dim.schema[c].dataType) for c in extra})
-    return keyed.unionByName(unkeyed)
+        out = out.join(dim.withColumnRenamed(key, "__join_key"), "__join_key", "left")
+    return out.drop("__join_key")
