@@ -8,12 +8,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Two-sided 97.5% quantile of the standard normal, for 95% intervals.
 Z_975 = 1.959964
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _two_sided_normal_p(z: pd.Series) -> pd.Series:
     erfc = np.frompyfunc(lambda v: math.erfc(abs(v) / math.sqrt(2.0)), 1, 1)
     values = z.astype("float64")

@@ -249,3 +249,50 @@ def ab_daily_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_segment_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readout per arm within device, country and gender groups."""
     return ab_segment_metrics(*_ab(spark, data_dir))
+
+
+# DuckDB SQL over the raw tables stating what each readout returns.
+
+_COUNTED_SQL = """
+a AS (SELECT DISTINCT user_id, arm, device, country, gender FROM ab_assignments),
+c AS (SELECT a.user_id, a.arm, x.dt, x.spent FROM ab_activity x JOIN a ON a.user_id = x.user_id
+      WHERE x.spent IS NOT NULL AND x.dt BETWEEN DATE '2023-01-25' AND DATE '2023-02-06'),
+u AS (SELECT a.user_id, a.arm, a.device, a.country, a.gender, count(c.user_id) > 0 AS buyer,
+             coalesce(sum(c.spent), 0) AS spend
+      FROM a LEFT JOIN c ON c.user_id = a.user_id GROUP BY ALL)
+"""
+
+AB_METRICS_SQL = (
+    "WITH" + _COUNTED_SQL + """
+SELECT arm, count(*) AS users, count_if(buyer) AS buyers, count_if(buyer) / count(*) AS conversion_rate,
+       CAST(sum(spend) AS DECIMAL(20,2)) AS total_spend, CAST(sum(spend) AS DOUBLE) / count(*) AS mean_spend,
+       var_samp(CAST(spend AS DOUBLE)) AS var_spend
+FROM u GROUP BY arm
+"""
+)
+
+AB_DAILY_METRICS_SQL = (
+    "WITH" + _COUNTED_SQL + """,
+days AS (SELECT CAST(d AS DATE) AS dt FROM range(DATE '2023-01-25', DATE '2023-02-07', INTERVAL 1 DAY) t(d)),
+arms AS (SELECT * FROM (VALUES ('A'), ('B')) v(arm)),
+sizes AS (SELECT arm, count(*) AS n FROM a GROUP BY arm),
+daily AS (SELECT arm, dt, count(DISTINCT user_id) AS buyers, sum(spent) AS spend FROM c GROUP BY arm, dt),
+firsts AS (SELECT arm, user_id, min(dt) AS first_dt FROM c GROUP BY arm, user_id),
+grid AS (SELECT arms.arm, days.dt,
+                (SELECT count(*) FROM firsts f WHERE f.arm = arms.arm AND f.first_dt <= days.dt) AS cumulative_buyers
+         FROM arms CROSS JOIN days)
+SELECT g.arm, g.dt, coalesce(daily.buyers, 0) AS buyers, CAST(coalesce(daily.spend, 0) AS DECIMAL(20,2)) AS spend,
+       g.cumulative_buyers, g.cumulative_buyers / sizes.n AS cumulative_conversion
+FROM grid g LEFT JOIN daily ON daily.arm = g.arm AND daily.dt = g.dt LEFT JOIN sizes ON sizes.arm = g.arm
+"""
+)
+
+AB_SEGMENT_METRICS_SQL = (
+    "WITH" + _COUNTED_SQL + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{d}' AS dimension, {d} AS segment_value, arm, count(*) AS users, count_if(buyer) AS buyers, "
+        f"count_if(buyer) / count(*) AS conversion_rate, CAST(sum(spend) AS DOUBLE) / count(*) AS mean_spend "
+        f"FROM u WHERE arm IN ('A', 'B') GROUP BY {d}, arm"
+        for d in SEGMENT_DIMENSIONS
+    )
+)

@@ -370,3 +370,61 @@ def ride_journey_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_funnel_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel with approximate distinct counts."""
     return ride_funnel_approx(*_funnel_inputs(load_ride_tables(spark, data_dir)))
+
+
+# DuckDB SQL over the raw tables stating what the funnel returns. Each
+# count is taken in its own branch so no branch multiplies another.
+
+FUNNEL_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT app_download_key, platform, CAST(download_ts AS DATE) AS download_dt FROM app_downloads),
+m AS (SELECT d.*, s.user_id, s.age_range FROM d
+      LEFT JOIN (SELECT DISTINCT session_id, user_id, age_range FROM signups) s
+      ON s.session_id = d.app_download_key),
+seg AS (SELECT DISTINCT platform, age_range, download_dt, user_id FROM m WHERE user_id IS NOT NULL),
+rides AS (SELECT DISTINCT ride_id, user_id, accept_ts IS NOT NULL AS acc, dropoff_ts IS NOT NULL AS done,
+                 ride_id IN (SELECT ride_id FROM ride_transactions WHERE charge_status = 'Approved') AS paid
+          FROM ride_requests),
+rr AS (SELECT seg.platform, seg.age_range, seg.download_dt,
+              count(DISTINCT seg.user_id) AS total_users_ride_requested,
+              count(DISTINCT r.ride_id) AS total_ride_requested,
+              count(DISTINCT CASE WHEN acc THEN seg.user_id END) AS total_users_ride_accepted,
+              count(DISTINCT CASE WHEN acc THEN r.ride_id END) AS total_ride_accepted,
+              count(DISTINCT CASE WHEN done THEN seg.user_id END) AS total_users_ride_completed,
+              count(DISTINCT CASE WHEN done THEN r.ride_id END) AS total_ride_completed,
+              count(DISTINCT CASE WHEN paid THEN seg.user_id END) AS total_users_payment_completed,
+              count(DISTINCT CASE WHEN paid THEN r.ride_id END) AS total_ride_payment_completed
+       FROM seg JOIN rides r ON r.user_id = seg.user_id
+       GROUP BY ALL),
+rv AS (SELECT seg.platform, seg.age_range, seg.download_dt,
+              count(DISTINCT seg.user_id) AS total_users_reviews, count(DISTINCT v.ride_id) AS total_ride_reviews
+       FROM seg JOIN reviews v ON v.user_id = seg.user_id GROUP BY ALL),
+base AS (SELECT platform, age_range, download_dt,
+                count(DISTINCT app_download_key) AS total_user_downloads,
+                count(DISTINCT user_id) AS total_users_signed_up
+         FROM m GROUP BY ALL)
+SELECT base.platform, base.age_range, base.download_dt, total_user_downloads, total_users_signed_up,
+       coalesce(total_users_ride_requested, 0) AS total_users_ride_requested,
+       coalesce(total_ride_requested, 0) AS total_ride_requested,
+       coalesce(total_users_ride_accepted, 0) AS total_users_ride_accepted,
+       coalesce(total_ride_accepted, 0) AS total_ride_accepted,
+       coalesce(total_users_ride_completed, 0) AS total_users_ride_completed,
+       coalesce(total_ride_completed, 0) AS total_ride_completed,
+       coalesce(total_users_payment_completed, 0) AS total_users_payment_completed,
+       coalesce(total_ride_payment_completed, 0) AS total_ride_payment_completed,
+       coalesce(total_users_reviews, 0) AS total_users_reviews,
+       coalesce(total_ride_reviews, 0) AS total_ride_reviews
+FROM base
+LEFT JOIN rr ON base.platform IS NOT DISTINCT FROM rr.platform AND base.age_range IS NOT DISTINCT FROM rr.age_range
+            AND base.download_dt IS NOT DISTINCT FROM rr.download_dt
+LEFT JOIN rv ON base.platform IS NOT DISTINCT FROM rv.platform AND base.age_range IS NOT DISTINCT FROM rv.age_range
+            AND base.download_dt IS NOT DISTINCT FROM rv.download_dt
+"""
+
+RIDE_FUNNEL_SQL = (
+    "WITH t AS (" + FUNNEL_TOTALS_SQL + ")\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT CAST({step} AS INTEGER) AS funnel_step, '{name}' AS funnel_name, platform, age_range, download_dt, "
+        f"CAST({users} AS BIGINT) AS user_count, CAST({rides or 0} AS BIGINT) AS ride_count FROM t"
+        for step, name, users, rides in STAGES
+    )
+)

@@ -95,3 +95,41 @@ def approx_wait_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 def wait_cancellation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation share by wait band."""
     return wait_cancellation(load(spark, data_dir, "ride_requests"))
+
+
+# DuckDB SQL over the raw tables stating what each query returns.
+
+HOURLY_DEMAND_SQL = """
+WITH r AS (SELECT DISTINCT ride_id, request_ts, accept_ts, dropoff_ts, cancel_ts
+           FROM ride_requests WHERE request_ts IS NOT NULL)
+SELECT CAST(hour(request_ts) AS INTEGER) AS request_hour,
+       count(*) AS requests,
+       count(accept_ts) AS accepted,
+       count(dropoff_ts) AS completed,
+       count(cancel_ts) AS cancelled,
+       count(accept_ts) / count(*) AS accepted_share,
+       count(dropoff_ts) / count(*) AS completed_share
+FROM r GROUP BY 1
+"""
+
+WAIT_TIMES_SQL = """
+WITH r AS (SELECT DISTINCT ride_id, request_ts, accept_ts FROM ride_requests
+           WHERE request_ts IS NOT NULL AND accept_ts IS NOT NULL),
+w AS (SELECT CAST(hour(request_ts) AS INTEGER) AS request_hour,
+             (epoch_us(accept_ts) - epoch_us(request_ts)) / 1e6 AS wait_s FROM r)
+SELECT request_hour, count(*) AS rides, avg(wait_s) AS mean_wait_s,
+       quantile_cont(wait_s, 0.5) AS median_wait_s, quantile_cont(wait_s, 0.9) AS p90_wait_s
+FROM w GROUP BY 1
+"""
+
+WAIT_CANCELLATION_SQL = """
+WITH r AS (SELECT DISTINCT ride_id, request_ts, accept_ts, pickup_ts, cancel_ts FROM ride_requests
+           WHERE request_ts IS NOT NULL AND accept_ts IS NOT NULL),
+b AS (SELECT CAST(CASE WHEN accept_ts < request_ts THEN -1
+                       ELSE least(floor((epoch_us(accept_ts) - epoch_us(request_ts)) / 60e6), 15) END AS INTEGER)
+             AS wait_band_min,
+             cancel_ts IS NOT NULL AND pickup_ts IS NULL AS cancelled FROM r)
+SELECT wait_band_min, count(*) AS rides, count_if(cancelled) AS cancelled,
+       count_if(cancelled) / count(*) AS cancelled_share
+FROM b GROUP BY 1
+"""

@@ -422,3 +422,79 @@ def user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with the corrected session intensity index."""
     return user_features(load_travel_tables(spark, data_dir), corrected=True)
+
+
+# DuckDB SQL over the raw tables stating what each query returns. Equal
+# session_ids are whole-row copies, so DISTINCT * keeps each session once.
+
+_WINDOW_SQL = "SELECT DISTINCT * FROM sessions WHERE session_start >= TIMESTAMP '2023-01-04 00:00:00'"
+
+FILTER_SINCE_SQL = _WINDOW_SQL
+
+SESSION_COUNTS_SQL = f"SELECT user_id, count(*) AS num_sessions FROM ({_WINDOW_SQL}) GROUP BY user_id"
+
+_COHORT_SQL = f"""
+w AS ({_WINDOW_SQL} AND user_id IS NOT NULL),
+c AS (SELECT user_id, count(*) AS num_sessions FROM w GROUP BY user_id HAVING count(*) > 7),
+k AS (SELECT w.*, c.num_sessions FROM w JOIN c ON c.user_id = w.user_id)
+"""
+
+ACTIVITY_COHORT_SQL = f"WITH {_COHORT_SQL} SELECT session_id, user_id, trip_id, session_start, num_sessions FROM k"
+
+COHORT_SUMMARY_SQL = f"""
+WITH w AS ({_WINDOW_SQL} AND user_id IS NOT NULL),
+c AS (SELECT user_id, count(*) AS n FROM w GROUP BY user_id)
+SELECT count_if(n > 7) AS cohort_users,
+       coalesce(sum(n) FILTER (WHERE n > 7), 0) AS cohort_sessions,
+       min(n) FILTER (WHERE n > 7) AS min_sessions,
+       max(n) FILTER (WHERE n > 7) AS max_sessions,
+       count_if(n = (SELECT max(n) FROM c WHERE n > 7)) AS users_at_max,
+       count(*) AS in_window_users
+FROM c
+"""
+
+USER_DEMOGRAPHICS_SQL = """
+SELECT user_id,
+       CAST(2023 - year(birthdate)
+            - CASE WHEN month(birthdate) > 8 OR (month(birthdate) = 8 AND day(birthdate) > 1) THEN 1 ELSE 0 END
+            AS INTEGER) AS age,
+       gender, married, has_children
+FROM users
+"""
+
+TRIP_DISTANCE_SQL = """
+WITH p AS (SELECT DISTINCT s.trip_id, s.user_id FROM sessions s JOIN flights f ON f.trip_id = s.trip_id),
+h AS (SELECT p.trip_id, p.user_id,
+             pow(sin(radians(f.destination_airport_lat - u.home_airport_lat) / 2), 2)
+             + cos(radians(u.home_airport_lat)) * cos(radians(f.destination_airport_lat))
+               * pow(sin(radians(f.destination_airport_lon - u.home_airport_lon) / 2), 2) AS a
+      FROM p JOIN flights f ON f.trip_id = p.trip_id LEFT JOIN users u ON u.user_id = p.user_id)
+SELECT trip_id, user_id, 2 * 6371 * asin(sqrt(CASE WHEN a > 1 THEN 1 ELSE a END)) AS distance_km FROM h
+"""
+
+LIFETIME_SPEND_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sessions WHERE user_id IS NOT NULL),
+x AS (SELECT s.user_id,
+             CASE WHEN f.base_fare_usd IS NOT NULL AND f.seats IS NOT NULL AND h.hotel_per_room_usd IS NOT NULL
+                       AND h.rooms IS NOT NULL AND h.nights IS NOT NULL
+                  THEN f.base_fare_usd * f.seats + h.hotel_per_room_usd * h.rooms * h.nights END AS amount
+      FROM s LEFT JOIN flights f ON f.trip_id = s.trip_id LEFT JOIN hotels h ON h.trip_id = s.trip_id)
+SELECT user_id, CAST(avg(amount) AS DOUBLE) AS avg_amount_spent, coalesce(avg(amount) > 1000, false) AS above_1000
+FROM x GROUP BY user_id
+"""
+
+_ENRICH_SQL = """
+LEFT JOIN users u ON u.user_id = s.user_id
+LEFT JOIN hotels h ON h.trip_id = s.trip_id
+LEFT JOIN flights f ON f.trip_id = s.trip_id
+"""
+
+SESSION_ENRICH_SQL = (
+    "SELECT s.*, u.* EXCLUDE (user_id), h.* EXCLUDE (trip_id), f.* EXCLUDE (trip_id) "
+    "FROM (SELECT DISTINCT * FROM sessions) s" + _ENRICH_SQL
+)
+
+COHORT_SESSIONS_SQL = (
+    f"WITH {_COHORT_SQL} SELECT s.*, u.* EXCLUDE (user_id), h.* EXCLUDE (trip_id), f.* EXCLUDE (trip_id) "
+    "FROM k s" + _ENRICH_SQL
+)
