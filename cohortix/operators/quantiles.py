@@ -27,6 +27,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortix.operators.scaling import attach_row
+
 _NEG_INF = float("-inf")
 _POS_INF = float("inf")
 
@@ -40,7 +42,7 @@ def _key_cond(left: DataFrame, right: DataFrame, keys: list[str]) -> Column | bo
 def _join_on_keys(data: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
     """Joins one-row-per-group statistics to the rows, NULL keys matching NULL keys."""
     if not keys:
-        return data.crossJoin(F.broadcast(per_group))
+        return attach_row(data, per_group)
     right = per_group.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in per_group.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
     return data.join(right, cond, "inner").drop(*[f"__k_{k}" for k in keys])
@@ -132,5 +134,5 @@ def exact_quantiles(
     wide = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("__i") == i, q)).alias(names[i]) for i in range(m)])
     sizes = counts.select(*keys, F.col("__n").alias("n"))
     if not keys:
-        return sizes.crossJoin(wide).select("n", *names)
+        return attach_row(sizes, wide).select("n", *names)
     return _join_on_keys(sizes, wide, keys).select(*keys, "n", *names)

@@ -23,20 +23,18 @@ def rank_histogram(df: DataFrame, col: str) -> DataFrame:
 def global_rank(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Adds a descending rank column for each ``{value_col: rank_col}``.
 
-    Ties share a rank and leave a gap. All histograms are folded into one
-    row of ``value -> rank`` maps, broadcast to every row; user-level rows
-    are never sorted or moved to one partition. The row's size is bounded by
+    Ties share a rank and leave a gap. Each histogram is folded into one
+    ``value -> rank`` map, read as a scalar subquery and looked up per row;
+    user-level rows are never sorted or moved to one partition. The row's size is bounded by
     the number of distinct values, so this is meant for columns with few of
     them, such as scores rounded to hundredths in [0, 1] (at most 101).
     """
-    maps = None
-    for col in cols:
+    lookups = {}
+    for col, rank_col in cols.items():
         hist = rank_histogram(df, col)
-        one = hist.agg(F.map_from_entries(F.collect_list(F.struct(F.col(col), F.col("rank")))).alias(f"__m_{col}"))
-        maps = one if maps is None else maps.crossJoin(one)
-    out = df.crossJoin(F.broadcast(maps))
-    out = out.withColumns({rank_col: F.element_at(F.col(f"__m_{col}"), F.col(col)) for col, rank_col in cols.items()})
-    return out.drop(*[f"__m_{col}" for col in cols])
+        ranks = hist.agg(F.map_from_entries(F.collect_list(F.struct(F.col(col), F.col("rank")))))
+        lookups[rank_col] = F.element_at(ranks.scalar(), F.col(col))
+    return df.withColumns(lookups)
 
 
 def best_rank_label(df: DataFrame, ranks: dict[str, str], tie_label: str, name: str = "top_perk") -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``MIN(x) OVER ()`` would move every row into one partition. Instead one
 bounds row is aggregated (partial aggregates per partition, then a merge of
-one row per partition) and cross-joined back as a broadcast: its size is one
-row whatever the input size.
+one row per partition) and read back as a scalar subquery: its size is one
+row whatever the input size, and no join is planned.
 """
 
 from __future__ import annotations
@@ -23,9 +23,22 @@ def bounds_row(df: DataFrame, cols: list[str], stats: tuple[str, ...] = ("min",
     return df.agg(*[fns[s](F.col(c).cast("double")).alias(f"{s}__{c}") for c in cols for s in stats])
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Adds the columns of a one-row DataFrame (an aggregate) to every row of ``df``.
+
+    The row is packed into one struct and read as a single scalar subquery,
+    computed once and folded into each row as a constant; no join is
+    planned, so nothing is shuffled or sent as a broadcast table.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("__row")).scalar()
+    return df.withColumn("__row", packed).select(
+        *df.columns, *[F.col("__row")[c].alias(c) for c in one_row.columns]
+    )
+
+
 def with_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Attaches the single bounds row to every row (broadcast, one row)."""
-    return df.crossJoin(F.broadcast(bounds))
+    """Attaches the single bounds row to every row."""
+    return attach_row(df, bounds)
 
 
 def minmax_scale(df: DataFrame, cols: list[str], suffix: str = "") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortix.operators.cohort import is_true
 from cohortix.operators.ranking import best_rank_label, global_rank, rank_histogram
+from cohortix.operators.scaling import attach_row
 from cohortix.operators.scoring import rule_scores
 from cohortix.plans.travel import (
     AS_OF,
@@ -128,7 +129,7 @@ def perk_distribution(assigned: DataFrame) -> DataFrame:
     """Users per assigned perk and their share of the cohort."""
     counts = assigned.groupBy("top_perk").agg(F.count(F.lit(1)).alias("user_count"))
     total = assigned.agg(F.count(F.lit(1)).alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return attach_row(counts, total).select(
         "top_perk", "user_count", (F.col("user_count") / F.col("__total")).alias("share")
     )
 

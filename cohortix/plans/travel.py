@@ -22,7 +22,7 @@ from cohortix.functions.geo import haversine_km
 from cohortix.functions.numeric import half_up_mean_hundredths, int_div, safe_div
 from cohortix.operators.cohort import activity_cohort, count_by, distinct_by, is_true, since
 from cohortix.operators.joins import left_join_nullable_key
-from cohortix.operators.scaling import bounds_row, with_bounds
+from cohortix.operators.scaling import attach_row, bounds_row, with_bounds
 from cohortix.sources.schemas import FLIGHTS, HOTELS, SESSIONS, TRAVEL_TABLES, USERS
 from cohortix.sources.tables import load_many
 
@@ -106,7 +106,7 @@ def cohort_summary(sessions: DataFrame, start: str = STUDY_START, more_than: int
     )
     at_max = counts.join(F.broadcast(stats.select("max_sessions")), F.col("num_sessions") == F.col("max_sessions"))
     n_max = at_max.agg(F.count(F.lit(1)).alias("users_at_max"))
-    return stats.crossJoin(n_max).select(
+    return attach_row(stats, n_max).select(
         "cohort_users", "cohort_sessions", "min_sessions", "max_sessions", "users_at_max", "in_window_users"
     )
 
@@ -278,8 +278,9 @@ def features_from_metrics(metrics: DataFrame, users: DataFrame, corrected: bool
     session_len = "avg_session_total" if corrected else "avg_session"
     m = metrics.withColumn("__len", F.col(session_len))
     scaled_inputs = ["ads", "ads_night", *SCALED]
-    b = bounds_row(m, scaled_inputs).crossJoin(
-        m.agg(F.max("num_sessions").alias("max__num_sessions"), F.max("__len").alias("max____len"))
+    b = attach_row(
+        bounds_row(m, scaled_inputs),
+        m.agg(F.max("num_sessions").alias("max__num_sessions"), F.max("__len").alias("max____len")),
     )
     x = with_bounds(m, b)
     if corrected:
