@@ -51,19 +51,29 @@ def counted_purchases(
 
 
 def user_spend(
-    activity: DataFrame, assignments: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END
+    activity: DataFrame,
+    assignments: DataFrame,
+    start: str = WINDOW_START,
+    end: str = WINDOW_END,
+    dimensions: tuple[str, ...] = SEGMENT_DIMENSIONS,
 ) -> DataFrame:
-    """Every assigned user with arm and segment fields, spend (0 without purchases) and a buyer flag."""
+    """Every assigned user with arm, the given segment fields, spend (0 without purchases) and a buyer flag.
+
+    Only the named assignment columns are read, so a readout per arm scans
+    two columns of the assignments.
+    """
     per_user = (
         counted_purchases(activity, assignments, start, end)
         .groupBy("user_id")
         .agg(F.sum("spent").cast(MONEY_TOTAL).alias("__spend"))
     )
-    users = distinct_by(assignments, "user_id").where(F.col("user_id").isNotNull())
+    users = distinct_by(assignments.select("user_id", "arm", *dimensions), "user_id").where(
+        F.col("user_id").isNotNull()
+    )
     return users.join(per_user, "user_id", "left").select(
         "user_id",
         "arm",
-        *SEGMENT_DIMENSIONS,
+        *dimensions,
         F.coalesce("__spend", F.lit(0).cast(MONEY_TOTAL)).alias("spend"),
         F.col("__spend").isNotNull().alias("buyer"),
     )
@@ -71,7 +81,7 @@ def user_spend(
 
 def ab_metrics(activity: DataFrame, assignments: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
     """Per arm: users, buyers, conversion rate, total, mean and sample variance of spend per user."""
-    u = user_spend(activity, assignments, start, end)
+    u = user_spend(activity, assignments, start, end, dimensions=())
     spend = F.col("spend").cast("double")
     return (
         u.groupBy("arm")

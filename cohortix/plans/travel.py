@@ -22,6 +22,7 @@ from cohortix.functions.geo import haversine_km
 from cohortix.functions.numeric import half_up_mean_hundredths, int_div, safe_div
 from cohortix.operators.cohort import activity_cohort, count_by, distinct_by, is_true, since
 from cohortix.operators.joins import left_join_nullable_key
+from cohortix.sources.workspace import checkpoint_root
 from cohortix.operators.scaling import attach_row, bounds_row, with_bounds
 from cohortix.sources.schemas import FLIGHTS, HOTELS, SESSIONS, TRAVEL_TABLES, USERS
 from cohortix.sources.tables import load_many
@@ -84,8 +85,13 @@ def filter_since(sessions: DataFrame, start: str = STUDY_START) -> DataFrame:
 
 
 def session_counts(sessions: DataFrame, start: str = STUDY_START) -> DataFrame:
-    """In-window sessions per user (NULL user_id as its own row)."""
-    return count_by(filter_since(sessions, start), ["user_id"], "num_sessions")
+    """In-window sessions per user (NULL user_id as its own row).
+
+    Equal session_ids are whole-row copies, so the three columns needed are
+    projected before de-duplicating and the scan reads only those.
+    """
+    keys = sessions.select("session_id", "user_id", "session_start")
+    return count_by(filter_since(keys, start), ["user_id"], "num_sessions")
 
 
 def cohort(sessions: DataFrame, start: str = STUDY_START, more_than: int = MORE_THAN) -> DataFrame:
@@ -306,8 +312,16 @@ def features_from_metrics(metrics: DataFrame, users: DataFrame, corrected: bool
 
 def user_features(t: dict[str, DataFrame], corrected: bool = False, start: str = STUDY_START,
                   more_than: int = MORE_THAN, as_of: str = AS_OF) -> DataFrame:
-    """Behavioural feature rows for the cohort, the input to segmentation."""
-    return features_from_metrics(user_metrics(enriched_cohort(t, start, more_than)), t["users"], corrected, as_of)
+    """Behavioural feature rows for the cohort, the input to segmentation.
+
+    The per-user metrics (one row per cohort user, far fewer rows than
+    sessions) are checkpointed to the shared folder: the scaling bounds and
+    the feature rows both read them, so the session joins and aggregation
+    run once instead of once per reader.
+    """
+    metrics = user_metrics(enriched_cohort(t, start, more_than))
+    checkpoint_root(metrics.sparkSession)
+    return features_from_metrics(metrics.checkpoint(eager=True), t["users"], corrected, as_of)
 
 
 BOOKING_COLUMNS = ["user_id", "num_trips", "num_sessions", "avg_session", "booking_rate", "cancellation_rate"]
@@ -337,7 +351,8 @@ def session_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort sessions with their user's session count."""
-    c = cohort(load_travel_tables(spark, data_dir)["sessions"])
+    sessions = load_travel_tables(spark, data_dir)["sessions"]
+    c = cohort(sessions.select("session_id", "user_id", "trip_id", "session_start"))
     return c.select("session_id", "user_id", "trip_id", "session_start", "num_sessions")
 
 
