@@ -97,42 +97,59 @@ def ride_status_counts(rides: DataFrame) -> DataFrame:
 
 
 def download_key_events(downloads: DataFrame, signups: DataFrame) -> DataFrame:
-    """Both streams as one stream of per-download-key events, in either arrival order.
+    """Both streams as one running table keyed by (download key, user), in either arrival order.
 
-    Downloads carry the key's platform and day; signups carry a user id.
-    One aggregation keyed by download key then holds, per key, whether its
-    download arrived, its segment, and its distinct signed-up users, so a
-    signup that arrives before its download is matched when the download
-    comes. State per key is bounded by that key's signups.
+    A download becomes the row (key, NULL user) holding its platform and
+    day; a signup becomes the row (key, user_id). Each state row is bounded,
+    however many signups name one key, and a signup that arrives before its
+    download is matched when :func:`signup_conversion` reads the table.
     """
     d = downloads.select(
         F.col("app_download_key").alias("key"),
+        F.lit(None).cast("bigint").alias("user_id"),
         F.lit(True).alias("is_download"),
         "platform",
         F.to_date("download_ts").alias("download_dt"),
-        F.lit(None).cast("bigint").alias("user_id"),
     )
-    s = signups.select(
+    s = signups.where(F.col("user_id").isNotNull()).select(
         F.col("session_id").alias("key"),
+        "user_id",
         F.lit(False).alias("is_download"),
         F.lit(None).cast("string").alias("platform"),
         F.lit(None).cast("date").alias("download_dt"),
-        "user_id",
     )
     events = d.unionByName(s).where(F.col("key").isNotNull())
-    return events.groupBy("key").agg(
+    return events.groupBy("key", "user_id").agg(
         F.max("is_download").alias("has_download"),
         F.max("platform").alias("platform"),
         F.min("download_dt").alias("download_dt"),
-        F.collect_set("user_id").alias("user_ids"),
     )
 
 
 def signup_conversion(per_key: DataFrame) -> DataFrame:
-    """Downloads and matched signups per download day and platform, from the per-key table."""
-    k = per_key.where(F.col("has_download"))
-    out = k.groupBy("download_dt", "platform").agg(
-        F.count(F.lit(1)).alias("downloads"), F.sum(F.size("user_ids")).cast("bigint").alias("signups")
+    """Downloads and matched signups per download day and platform, from the (key, user) table.
+
+    Download rows and signup rows are joined on the key (a shuffle on the
+    key, split by adaptive execution when one key is hot), then counted per
+    day and platform.
+    """
+    downloads = per_key.where(F.col("user_id").isNull() & F.col("has_download")).select(
+        "key", "platform", "download_dt"
+    )
+    users = per_key.where(F.col("user_id").isNotNull()).select("key", "user_id")
+    matched = downloads.join(users, "key").groupBy("download_dt", "platform").agg(
+        F.count_distinct("user_id").alias("signups")
+    )
+    counts = downloads.groupBy("download_dt", "platform").agg(F.count(F.lit(1)).alias("downloads"))
+    out = counts.join(
+        matched,
+        counts["download_dt"].eqNullSafe(matched["download_dt"]) & counts["platform"].eqNullSafe(matched["platform"]),
+        "left",
+    ).select(
+        counts["download_dt"],
+        counts["platform"],
+        "downloads",
+        F.coalesce(matched["signups"], F.lit(0)).cast("bigint").alias("signups"),
     )
     return out.withColumn("signup_rate", safe_div("signups", "downloads"))
 
