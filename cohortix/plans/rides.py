@@ -7,14 +7,16 @@ aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortix.functions.dates import duration_micros, duration_seconds
 from cohortix.functions.numeric import safe_div
 from cohortix.operators.cohort import distinct_by
 from cohortix.operators.quantiles import approx_quantiles, exact_quantiles
-from cohortix.sources.tables import load
+from cohortix.operators.scaling import attach_row
+from cohortix.plans.funnel import matched_downloads, user_segments
+from cohortix.sources.tables import load, load_many
 
 # Waits of this many whole minutes or more share the top band.
 TOP_WAIT_BAND = 15
@@ -77,6 +79,60 @@ def wait_cancellation(rides: DataFrame) -> DataFrame:
     return out.withColumn("cancelled_share", safe_div("cancelled", "rides"))
 
 
+def driver_load(rides: DataFrame) -> DataFrame:
+    """Per driver: rides requested, accepted, completed and cancelled, and their share of all requests.
+
+    A few drivers take a large share of rides, so the per-driver counts are
+    a hash aggregation with a map-side partial step (a busy driver costs one
+    row per task before the shuffle). The all-rides total is a one-row
+    aggregate read as a scalar subquery.
+    """
+    r = distinct_by(rides.select("ride_id", "driver_id", "accept_ts", "dropoff_ts", "cancel_ts"), "ride_id")
+    r = r.where(F.col("ride_id").isNotNull())
+    per_driver = r.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("accept_ts").isNotNull()).alias("accepted"),
+        F.count_if(F.col("dropoff_ts").isNotNull()).alias("completed"),
+        F.count_if(F.col("cancel_ts").isNotNull()).alias("cancelled"),
+    )
+    total = r.agg(F.count(F.lit(1)).alias("__all"))
+    return attach_row(per_driver, total).select(
+        "driver_id",
+        "requests",
+        "accepted",
+        "completed",
+        "cancelled",
+        safe_div("accepted", "requests").alias("accepted_share"),
+        safe_div("requests", "__all").alias("share_of_requests"),
+    )
+
+
+def review_ratings(reviews: DataFrame, downloads: DataFrame, signups: DataFrame) -> DataFrame:
+    """Reviews per rating within each reviewer platform and age range, with the share of the group.
+
+    Each review (distinct review_id) takes the platform of the reviewer's
+    download and the age range of their signup; reviewers with no matched
+    download form the NULL groups. Reviews are reduced to counts per
+    (user, rating) before joining the user segments, so a prolific reviewer
+    adds one row per rating.
+    """
+    per_user = (
+        distinct_by(reviews.select("review_id", "user_id", "rating"), "review_id")
+        .groupBy("user_id", "rating")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    segments = (
+        user_segments(matched_downloads(downloads, signups)).select("user_id", "platform", "age_range").dropDuplicates()
+    )
+    counts = (
+        per_user.join(segments, "user_id", "left")
+        .groupBy("platform", "age_range", "rating")
+        .agg(F.sum("__n").cast("bigint").alias("reviews"))
+    )
+    group = Window.partitionBy("platform", "age_range")
+    return counts.withColumn("share", F.col("reviews") / F.sum("reviews").over(group))
+
+
 def hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand over ``ride_requests`` in ``data_dir``."""
     return hourly_demand(load(spark, data_dir, "ride_requests"))
@@ -97,6 +153,17 @@ def wait_cancellation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wait_cancellation(load(spark, data_dir, "ride_requests"))
 
 
+def driver_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride volume and outcomes per driver."""
+    return driver_load(load(spark, data_dir, "ride_requests"))
+
+
+def review_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating distribution per reviewer platform and age range."""
+    t = load_many(spark, data_dir, ["reviews", "app_downloads", "signups"])
+    return review_ratings(t["reviews"], t["app_downloads"], t["signups"])
+
+
 # DuckDB SQL over the raw tables stating what each query returns.
 
 HOURLY_DEMAND_SQL = """
@@ -133,3 +200,23 @@ SELECT wait_band_min, count(*) AS rides, count_if(cancelled) AS cancelled,
        count_if(cancelled) / count(*) AS cancelled_share
 FROM b GROUP BY 1
 """
+
+DRIVER_LOAD_SQL = """
+WITH r AS (SELECT DISTINCT ride_id, driver_id, accept_ts, dropoff_ts, cancel_ts FROM ride_requests
+           WHERE ride_id IS NOT NULL)
+SELECT driver_id, count(*) AS requests, count(accept_ts) AS accepted, count(dropoff_ts) AS completed,
+       count(cancel_ts) AS cancelled, count(accept_ts) / count(*) AS accepted_share,
+       count(*) / (SELECT count(*) FROM r) AS share_of_requests
+FROM r GROUP BY driver_id
+"""
+
+REVIEW_RATINGS_SQL = """
+WITH v AS (SELECT DISTINCT review_id, user_id, rating FROM reviews),
+d AS (SELECT DISTINCT app_download_key, platform FROM app_downloads),
+seg AS (SELECT DISTINCT s.user_id, d.platform, s.age_range
+        FROM d JOIN signups s ON s.session_id = d.app_download_key WHERE s.user_id IS NOT NULL),
+c AS (SELECT seg.platform, seg.age_range, v.rating, count(*) AS reviews
+      FROM v LEFT JOIN seg ON seg.user_id = v.user_id GROUP BY ALL)
+SELECT platform, age_range, rating, reviews, reviews / sum(reviews) OVER (PARTITION BY platform, age_range) AS share
+FROM c
+"""
