@@ -64,13 +64,26 @@ def export_features(spark: SparkSession, features: DataFrame, path: str) -> Data
     ordered = features.select(*FEATURE_COLUMNS)
     write_csv(ordered, path)
     back = read_csv(spark, path, FEATURE_SCHEMA)
-    missing = ordered.exceptAll(back).limit(1).count()
-    extra = back.exceptAll(ordered).limit(1).count()
-    if missing or extra:
+    if _fingerprint(ordered) != _fingerprint(back):
         raise ValueError(f"feature file at {path} does not read back as written")
     return back
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """Order-independent digest of a table: row count and two sums of 64-bit row hashes.
+
+    One aggregation with a map-side partial step, so comparing two tables
+    costs a scan of each rather than a shuffle of both.
+    """
+    cols = [F.col(c) for c in df.columns]
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.xxhash64(F.lit(1), *cols).cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    return (row["n"], row["h1"], row["h2"])
+
+
 def value_counts(df: DataFrame, col: str, name: str = "user_count") -> DataFrame:
     """Rows per non-NULL value of ``col``, largest first."""
     return (

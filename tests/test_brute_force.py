@@ -219,3 +219,11 @@ def test_user_demographics_leap_day(spark):
 def test_duckdb_helper_reads_tables(sf_dir):
     cols, rows = duckdb_rows(sf_dir, "SELECT count(*) AS n FROM sessions")
     assert cols == ["n"] and rows[0][0] > 0
+
+
+def test_fingerprint_detects_a_changed_value(spark):
+    a = spark.createDataFrame([(1, 0.5, "x"), (2, None, "y")], "k int, v double, s string")
+    b = spark.createDataFrame([(2, None, "y"), (1, 0.5, "x")], "k int, v double, s string")
+    c = spark.createDataFrame([(1, 0.5000001, "x"), (2, None, "y")], "k int, v double, s string")
+    assert segments._fingerprint(a) == segments._fingerprint(b)
+    assert segments._fingerprint(a) != segments._fingerprint(c)
