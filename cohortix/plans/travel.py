@@ -277,9 +277,10 @@ def features_from_metrics(metrics: DataFrame, users: DataFrame, corrected: bool
     """The 17-column feature row per user from the per-user metrics.
 
     ``session_intencity_index`` is (sessions div largest sessions) x
-    (seconds field mean / its largest value), the integer division as the
-    index was first defined. ``corrected=True`` uses the fractional session
-    ratio and the mean total session length instead.
+    (seconds field mean / its largest value), with an integer division, so
+    the index is non-zero only for the users with the most sessions; the
+    segmentation features are defined this way. ``corrected=True`` uses the
+    fractional session ratio and the mean total session length instead.
     """
     session_len = "avg_session_total" if corrected else "avg_session"
     m = metrics.withColumn("__len", F.col(session_len))
