@@ -6,7 +6,7 @@ can leave points nearer another cluster's mean than their own, so the fit is
 followed by plain Lloyd steps, run as DataFrame aggregations, until the
 centres reproduce themselves: then every point is assigned to its nearest
 centre and every centre is the mean of its members. Only the k centres
-travel to the driver; the points stay distributed, read from a checkpoint
+travel to the driver; the points stay distributed, read from a table
 so each step does not recompute their lineage.
 """
 

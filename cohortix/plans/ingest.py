@@ -9,7 +9,7 @@ also names every rule the row breaks. A rule whose value is NULL fails.
 Reference rules (a child key must exist in a parent table) are left-semi
 style joins against the parent's distinct keys, so each check is one
 shuffle on the key; the parent is never broadcast, because it grows with
-the data. The flagged rows are checkpointed once to the shared folder so
+the data. The flagged rows are written once to the shared work folder so
 the clean and quarantine writes and the counts read them instead of
 recomputing the joins.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortix.sources.schemas import AB_TABLES, RIDE_TABLES, TABLES, TRAVEL_TABLES
 from cohortix.sources.tables import load_many
-from cohortix.sources.workspace import checkpoint_root, work_dir
+from cohortix.sources.workspace import materialize, work_dir
 
 
 @dataclass
@@ -148,10 +148,9 @@ def ingest(
     Parents of reference rules are read from ``tables`` as they are (all
     rows, repeats and bad rows included).
     """
-    checkpoint_root(spark)
     counts = []
     for name, table in tables.items():
-        flagged = flag_rows(table, rules[name], tables).checkpoint(eager=True)
+        flagged = materialize(flag_rows(table, rules[name], tables), f"flagged_{name}")
         ok = F.size("broken_rules") == 0
         flagged.where(ok).drop("broken_rules").write.mode("overwrite").parquet(f"{output_dir}/clean/{name}")
         flagged.where(~ok).write.mode("overwrite").parquet(f"{output_dir}/quarantine/{name}")

@@ -29,7 +29,7 @@ from cohortix.operators.scaling import standardize
 from cohortix.plans.perks import assign_perks, perk_scores, PERKS
 from cohortix.plans.travel import FEATURE_COLUMNS, load_travel_tables, user_features
 from cohortix.sources.tables import read_csv, write_csv
-from cohortix.sources.workspace import checkpoint_root, work_dir
+from cohortix.sources.workspace import materialize, work_dir
 
 K = 5
 SEED = 0
@@ -142,11 +142,10 @@ def segment(prepared: DataFrame, k: int = K, seed: int = SEED, cols: list[str] =
 
     ``cols`` are the clustering features; every feature column is used by
     default, ``user_id`` included, though leaving identifiers out is usually
-    wiser. Returns ``(z, assignment)``: the checkpointed z-scores and
+    wiser. Returns ``(z, assignment)``: the z-scores (written to the shared work folder) and
     ``(user_id, cluster)``.
     """
-    checkpoint_root(prepared.sparkSession)
-    z = standardized(prepared, cols).checkpoint(eager=True)
+    z = materialize(standardized(prepared, cols), "zscores")
     zcols = [f"z_{c}" for c in cols]
     centers = fit_kmeans(z, zcols, k, seed)
     return z, assign_clusters(z, "user_id", zcols, centers)

@@ -22,7 +22,7 @@ from cohortix.functions.geo import haversine_km
 from cohortix.functions.numeric import half_up_mean_hundredths, int_div, safe_div
 from cohortix.operators.cohort import activity_cohort, count_by, distinct_by, is_true, since
 from cohortix.operators.joins import left_join_nullable_key
-from cohortix.sources.workspace import checkpoint_root
+from cohortix.sources.workspace import materialize
 from cohortix.operators.scaling import attach_row, bounds_row, with_bounds
 from cohortix.sources.schemas import FLIGHTS, HOTELS, SESSIONS, TRAVEL_TABLES, USERS
 from cohortix.sources.tables import load_many
@@ -316,13 +316,12 @@ def user_features(t: dict[str, DataFrame], corrected: bool = False, start: str =
     """Behavioural feature rows for the cohort, the input to segmentation.
 
     The per-user metrics (one row per cohort user, far fewer rows than
-    sessions) are checkpointed to the shared folder: the scaling bounds and
+    sessions) are written to the shared work folder: the scaling bounds and
     the feature rows both read them, so the session joins and aggregation
     run once instead of once per reader.
     """
-    metrics = user_metrics(enriched_cohort(t, start, more_than))
-    checkpoint_root(metrics.sparkSession)
-    return features_from_metrics(metrics.checkpoint(eager=True), t["users"], corrected, as_of)
+    metrics = materialize(user_metrics(enriched_cohort(t, start, more_than)), "user_metrics")
+    return features_from_metrics(metrics, t["users"], corrected, as_of)
 
 
 BOOKING_COLUMNS = ["user_id", "num_trips", "num_sessions", "avg_session", "booking_rate", "cancellation_rate"]

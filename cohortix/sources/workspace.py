@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,3 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/cohortix/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table in a new shared work folder and returns it read back.
+
+    This cuts the lineage like a reliable checkpoint, so a lost executor
+    re-reads the table instead of recomputing its inputs. Unlike an eager
+    ``checkpoint()``, which counts the rows and then computes them again to
+    save them, the plan runs once, and the stored columns can be pruned by
+    later scans.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
