@@ -130,6 +130,30 @@ def session_flags(cohort_sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_hourly_activity(sessions: DataFrame, start: str = STUDY_START) -> DataFrame:
+    """In-window sessions and new bookings per ISO day of week (1 = Monday) and hour of start.
+
+    A booking session books a flight or a hotel and is not a cancellation
+    (a cancellation repeats its booking's flags). Groups are at most
+    7 x 24, so the aggregation is partial per task and tiny after the shuffle.
+    """
+    s = filter_since(
+        sessions.select("session_id", "session_start", "flight_booked", "hotel_booked", "cancellation"), start
+    )
+    booked = (is_true("flight_booked") | is_true("hotel_booked")) & ~is_true("cancellation")
+    out = s.groupBy(
+        (F.weekday("session_start") + 1).cast("int").alias("day_of_week"),
+        F.hour("session_start").cast("int").alias("hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(booked).alias("bookings"),
+        F.count_if(booked & is_true("flight_booked")).alias("flight_bookings"),
+        F.count_if(booked & is_true("hotel_booked")).alias("hotel_bookings"),
+        F.count_if(is_true("cancellation")).alias("cancellations"),
+    )
+    return out.withColumn("booking_rate", safe_div("bookings", "sessions"))
+
+
 def user_demographics(users: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Per users row: age in completed years on ``as_of`` and the profile fields."""
     return users.select(
@@ -349,6 +373,11 @@ def session_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_counts(load_travel_tables(spark, data_dir)["sessions"])
 
 
+def session_hourly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-window sessions and bookings by day of week and hour."""
+    return session_hourly_activity(load_travel_tables(spark, data_dir)["sessions"])
+
+
 def activity_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort sessions with their user's session count."""
     sessions = load_travel_tables(spark, data_dir)["sessions"]
@@ -514,3 +543,15 @@ COHORT_SESSIONS_SQL = (
     f"WITH {_COHORT_SQL} SELECT s.*, u.* EXCLUDE (user_id), h.* EXCLUDE (trip_id), f.* EXCLUDE (trip_id) "
     "FROM k s" + _ENRICH_SQL
 )
+
+SESSION_HOURLY_ACTIVITY_SQL = f"""
+WITH s AS ({_WINDOW_SQL}),
+b AS (SELECT *, (flight_booked IS TRUE OR hotel_booked IS TRUE) AND NOT (cancellation IS TRUE) AS booked FROM s)
+SELECT CAST(isodow(session_start) AS INTEGER) AS day_of_week, CAST(hour(session_start) AS INTEGER) AS hour,
+       count(*) AS sessions, count_if(booked) AS bookings,
+       count_if(booked AND flight_booked IS TRUE) AS flight_bookings,
+       count_if(booked AND hotel_booked IS TRUE) AS hotel_bookings,
+       count_if(cancellation IS TRUE) AS cancellations,
+       count_if(booked) / count(*) AS booking_rate
+FROM b GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = {
     "ab_daily_metrics": (experiments.ab_daily_metrics_job, experiments.AB_DAILY_METRICS_SQL),
     "ab_segment_metrics": (experiments.ab_segment_metrics_job, experiments.AB_SEGMENT_METRICS_SQL),
     "filter_since": (travel.filter_since_job, travel.FILTER_SINCE_SQL),
+    "session_hourly_activity": (travel.session_hourly_activity_job, travel.SESSION_HOURLY_ACTIVITY_SQL),
     "session_counts": (travel.session_counts_job, travel.SESSION_COUNTS_SQL),
     "activity_cohort": (travel.activity_cohort_job, travel.ACTIVITY_COHORT_SQL),
     "cohort_summary": (travel.cohort_summary_job, travel.COHORT_SUMMARY_SQL),
