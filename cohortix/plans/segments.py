@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from cohortix.operators.kmeans import assign_clusters, fit_kmeans
 from cohortix.operators.quantiles import approx_quantiles, exact_quantiles
 from cohortix.operators.reshape import unpivot_columns
-from cohortix.operators.scaling import standardize
+from cohortix.operators.scaling import attach_row, standardize
 from cohortix.plans.perks import assign_perks, perk_scores, PERKS
 from cohortix.plans.travel import FEATURE_COLUMNS, load_travel_tables, user_features
 from cohortix.sources.tables import read_csv, write_csv
@@ -170,22 +170,28 @@ def group_means(prepared: DataFrame, assignment: DataFrame, cols: list[str]) ->
 
 
 def feature_correlation(prepared: DataFrame, cols: list[str] = PROFILED) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, in one aggregation.
-
-    NULL when either column is constant; the diagonal is exactly 1 otherwise.
+    """Pearson correlation of every ordered pair of columns.
+
+    Two passes: the column means (a one-row aggregate, read as a scalar
+    subquery), then plain sums of centred products for each unordered pair
+    in one aggregation. Centring first keeps the sums stable, and sums plan
+    and compile far faster than the same number of covariance aggregates.
+    NULL when either column is constant; the diagonal is exactly 1
+    otherwise.
     """
     x = prepared.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    stats = [F.var_pop(c).alias(f"v__{c}") for c in cols]
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    stats += [F.covar_pop(a, b).alias(f"c__{a}__{b}") for a, b in pairs]
-    row = x.agg(*stats)
+    means = x.agg(*[F.avg(c).alias(f"m__{c}") for c in cols])
+    centred = attach_row(x, means).select(*[(F.col(c) - F.col(f"m__{c}")).alias(c) for c in cols])
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    row = centred.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"s__{a}__{b}") for a, b in pairs])
 
     def r(a: str, b: str):
+        i, j = sorted((cols.index(a), cols.index(b)))
+        first, second = cols[i], cols[j]
+        ss_a, ss_b = F.col(f"s__{first}__{first}"), F.col(f"s__{second}__{second}")
         if a == b:
-            return F.when(F.col(f"v__{a}") > 0, F.lit(1.0))
-        key = f"c__{a}__{b}" if f"c__{a}__{b}" in row.columns else f"c__{b}__{a}"
-        raw = F.try_divide(F.col(key), F.sqrt(F.col(f"v__{a}") * F.col(f"v__{b}")))
-        raw = F.when((F.col(f"v__{a}") > 0) & (F.col(f"v__{b}") > 0), raw)
+            return F.when(ss_a > 0, F.lit(1.0))
+        raw = F.when((ss_a > 0) & (ss_b > 0), F.col(f"s__{first}__{second}") / F.sqrt(ss_a * ss_b))
         return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
 
     entries = [F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r(a, b).alias("r")) for a in cols for b in cols]

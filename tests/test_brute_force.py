@@ -227,3 +227,16 @@ def test_fingerprint_detects_a_changed_value(spark):
     c = spark.createDataFrame([(1, 0.5000001, "x"), (2, None, "y")], "k int, v double, s string")
     assert segments._fingerprint(a) == segments._fingerprint(b)
     assert segments._fingerprint(a) != segments._fingerprint(c)
+
+
+def test_feature_correlation_matches_numpy(spark, sf_dir):
+    prepared = _pd(segments.prepared_features_job(spark, sf_dir))
+    got = _pd(segments.feature_correlation_job(spark, sf_dir))
+    assert len(got) == len(segments.PROFILED) ** 2
+    x = prepared[segments.PROFILED].astype(float)
+    for _, r in got.iterrows():
+        a, b = x[r["feature_a"]].to_numpy(), x[r["feature_b"]].to_numpy()
+        if a.std() == 0 or b.std() == 0:
+            assert pd.isna(r["r"])
+        else:
+            assert math.isclose(r["r"], float(np.corrcoef(a, b)[0, 1]), rel_tol=1e-9, abs_tol=1e-12)
