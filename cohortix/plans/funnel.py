@@ -29,7 +29,7 @@ from cohortix.operators.cohort import distinct_by
 from cohortix.operators.reshape import rows_from_columns
 from cohortix.sources.schemas import RIDE_TABLES
 from cohortix.sources.tables import load_many
-from cohortix.sources.workspace import work_dir
+from cohortix.sources.workspace import materialize, work_dir
 
 SEGMENT = ["platform", "age_range", "download_dt"]
 
@@ -107,8 +107,13 @@ def funnel_totals(
     charges: DataFrame,
     reviews: DataFrame,
 ) -> DataFrame:
-    """Twelve distinct counts per segment, one row per segment holding a download."""
-    matched = matched_downloads(downloads, signups)
+    """Twelve distinct counts per segment, one row per segment holding a download.
+
+    The matched downloads feed three branches (download counts, ride
+    stages, reviews). They are written once to the shared work folder, so
+    the download-signup join runs once instead of once per branch.
+    """
+    matched = materialize(matched_downloads(downloads, signups), "matched_downloads")
     segments = user_segments(matched)
 
     base = matched.groupBy(*SEGMENT).agg(
