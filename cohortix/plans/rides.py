@@ -107,6 +107,40 @@ def driver_load(rides: DataFrame) -> DataFrame:
     )
 
 
+def driver_wait_tiers(rides: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Request-to-accept waits per driver volume tier, to see whether busy drivers accept faster.
+
+    A driver's tier is floor(log2(requests)) over their distinct rides, so
+    tier t holds drivers with 2^t to 2^(t+1) - 1 requests; tiers come from
+    a per-driver aggregation, with no global ordering of drivers. Per tier:
+    drivers, accepted rides, mean wait, and the exact median and 90th
+    percentile (the skew-safe quantiles, since one tier may hold most
+    rides).
+    """
+    r = distinct_by(rides.select("ride_id", "driver_id", "request_ts", "accept_ts"), "ride_id")
+    r = r.where(F.col("ride_id").isNotNull())
+    tiers = r.groupBy("driver_id").agg(
+        F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("volume_tier")
+    )
+    drivers = tiers.groupBy("volume_tier").agg(F.count(F.lit(1)).alias("drivers"))
+    waits = (
+        r.where(F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull())
+        .join(tiers, "driver_id")
+        .select("volume_tier", duration_seconds("request_ts", "accept_ts").alias("wait_s"))
+    )
+    probs, names = [0.5, 0.9], ["median_wait_s", "p90_wait_s"]
+    q = exact_quantiles(waits, ["volume_tier"], "wait_s", probs, names, accuracy)
+    means = waits.groupBy("volume_tier").agg(F.avg("wait_s").alias("mean_wait_s"))
+    return q.join(means, "volume_tier").join(drivers, "volume_tier").select(
+        "volume_tier",
+        F.pow(F.lit(2), F.col("volume_tier")).cast("bigint").alias("min_requests"),
+        "drivers",
+        F.col("n").alias("rides"),
+        "mean_wait_s",
+        *names,
+    )
+
+
 def review_ratings(reviews: DataFrame, downloads: DataFrame, signups: DataFrame) -> DataFrame:
     """Reviews per rating within each reviewer platform and age range, with the share of the group.
 
@@ -158,6 +192,11 @@ def driver_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_load(load(spark, data_dir, "ride_requests"))
 
 
+def driver_wait_tiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wait statistics per driver volume tier."""
+    return driver_wait_tiers(load(spark, data_dir, "ride_requests"))
+
+
 def review_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating distribution per reviewer platform and age range."""
     t = load_many(spark, data_dir, ["reviews", "app_downloads", "signups"])
@@ -220,3 +259,16 @@ c AS (SELECT seg.platform, seg.age_range, v.rating, count(*) AS reviews
 SELECT platform, age_range, rating, reviews, reviews / sum(reviews) OVER (PARTITION BY platform, age_range) AS share
 FROM c
 """
+
+DRIVER_WAIT_TIERS_SQL = """
+WITH r AS (SELECT DISTINCT ride_id, driver_id, request_ts, accept_ts FROM ride_requests WHERE ride_id IS NOT NULL),
+d AS (SELECT driver_id, CAST(floor(log2(count(*))) AS INTEGER) AS volume_tier FROM r GROUP BY driver_id),
+td AS (SELECT volume_tier, count(*) AS drivers FROM d GROUP BY volume_tier),
+w AS (SELECT d.volume_tier, (epoch_us(r.accept_ts) - epoch_us(r.request_ts)) / 1e6 AS wait_s
+      FROM r JOIN d ON d.driver_id = r.driver_id
+      WHERE r.request_ts IS NOT NULL AND r.accept_ts IS NOT NULL)
+SELECT w.volume_tier, CAST(pow(2, w.volume_tier) AS BIGINT) AS min_requests, td.drivers, count(*) AS rides,
+       avg(wait_s) AS mean_wait_s, quantile_cont(wait_s, 0.5) AS median_wait_s, quantile_cont(wait_s, 0.9) AS p90_wait_s
+FROM w JOIN td ON td.volume_tier = w.volume_tier
+GROUP BY w.volume_tier, td.drivers
+"""

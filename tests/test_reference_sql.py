@@ -12,6 +12,7 @@ CASES = {
     "wait_times": (rides.wait_times_job, rides.WAIT_TIMES_SQL),
     "wait_cancellation": (rides.wait_cancellation_job, rides.WAIT_CANCELLATION_SQL),
     "driver_load": (rides.driver_load_job, rides.DRIVER_LOAD_SQL),
+    "driver_wait_tiers": (rides.driver_wait_tiers_job, rides.DRIVER_WAIT_TIERS_SQL),
     "review_ratings": (rides.review_ratings_job, rides.REVIEW_RATINGS_SQL),
     "funnel_totals": (funnel.funnel_totals_job, funnel.FUNNEL_TOTALS_SQL),
     "ride_funnel": (funnel.ride_funnel_job, funnel.RIDE_FUNNEL_SQL),
