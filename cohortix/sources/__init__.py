@@ -2,7 +2,7 @@
 
 from cohortix.sources.schemas import AB_TABLES, RIDE_TABLES, TABLES, TRAVEL_TABLES
 from cohortix.sources.tables import load, load_many, read_csv, stream_table, table_path, write_csv
-from cohortix.sources.workspace import checkpoint_root, work_dir
+from cohortix.sources.workspace import checkpoint_root, materialize, work_dir
 
 __all__ = [
     "AB_TABLES",
@@ -12,6 +12,7 @@ __all__ = [
     "checkpoint_root",
     "load",
     "load_many",
+    "materialize",
     "read_csv",
     "stream_table",
     "table_path",
