@@ -15,6 +15,10 @@ import numpy as np
 from cohortix.llm import words
 from cohortix.llm.blocks import take_spans
 
+# U+0085 and U+00A0 have two bytes; these white space characters have three.
+_WIDE_THREE = [int.from_bytes(chr(c).encode(), "big") for c in (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+_WIDE_LEAD = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, blanks: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every piece, and the number of each text's first piece (one more entry for the end).
@@ -32,10 +36,33 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, blanks: bool = True) -> tu
     cuts = np.zeros(len(data) + 1, bool)
     cuts[offsets] = cuts[end] = cuts[gap] = True
     cuts[gap[data[gap] != 32] + 1] = True
+    if len(begin) and (wide := _wide_blanks(data)) is not None:
+        # White space beyond ASCII can share a token with blanks next to it: such words stay joined.
+        for near in (np.flatnonzero(wide[begin]), np.flatnonzero(wide[end - 1]) + 1):
+            cuts[end[near[near > 0] - 1]] = False
+            near = near[near < len(begin)]
+            cuts[begin[near]] = cuts[np.maximum(begin[near] - 1, 0)] = False
+        cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
     return cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], offsets) if len(data) else np.zeros(len(offsets), np.int64)
 
 
+def _wide_blanks(data: np.ndarray) -> np.ndarray | None:
+    """Which bytes belong to white space characters beyond ASCII; None if there are none."""
+    lead = np.flatnonzero(_WIDE_LEAD[data])
+    if not len(lead):
+        return None
+    after = [data[np.minimum(lead + i, len(data) - 1)].astype(np.int64) for i in range(3)]
+    two = np.isin((after[0] << 8) | after[1], [0xC285, 0xC2A0])
+    three = np.isin((after[0] << 16) | (after[1] << 8) | after[2], _WIDE_THREE)
+    if not (two | three).any():
+        return None
+    out = np.zeros(len(data) + 3, bool)
+    for i in range(3):
+        out[lead[three | (two & (i < 2))] + i] = True
+    return out[: len(data)]
+
+
 class PieceEncoder:
     """Encodes texts with a function that encodes a list of strings, calling it once for most distinct pieces.
 
