@@ -39,8 +39,8 @@ def _distinct_words(rows: pa.Table, buckets: int):
     """A block's documents, its words, and its distinct words in the order in which it asks for them."""
     docs = open_block(rows)
     begin, end, first = cut_pieces(docs.data, docs.offsets)
-    _, one, which = np.unique(words.span_hashes(docs.data, begin, end), return_index=True, return_inverse=True)
-    bucket = (words.span_hashes(docs.data, begin, end)[one] % np.uint64(buckets)).astype(np.int64)
+    keys, one, which = np.unique(words.span_hashes(docs.data, begin, end), return_index=True, return_inverse=True)
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))

@@ -40,11 +40,6 @@ COVER = np.isin(np.arange(PERIOD), [0, 1, 3])
 ANCHOR = WINDOW - PERIOD + 1
 
 
-def _hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    begin, end, first = words.word_spans(data, offsets)
-    return begin, end, first, words.span_hashes(data, begin, end)
-
-
 def _anchors(first: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the anchors and the hashes of their words; positions count from each text's start."""
     place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
@@ -61,7 +56,7 @@ def _ask_anchors(buckets: int):
 
     def step(rows: pa.Table) -> pa.Table:
         docs = open_block(rows)
-        _, _, first, hashes = _hashes(docs.data, docs.offsets)
+        _, _, first, hashes = words.hashed_words(docs.data, docs.offsets)
         keys = np.unique(_anchors(first, hashes)[1])
         return by_bucket(docs.number, _bucket(keys, buckets), {"keys": keys.astype(np.uint32)})
 
@@ -81,7 +76,7 @@ def _ask_windows(buckets: int):
 
     def step(rows: pa.Table, answers: pa.Table) -> pa.Table:
         docs = open_block(rows)
-        _, _, first, hashes = _hashes(docs.data, docs.offsets)
+        _, _, first, hashes = words.hashed_words(docs.data, docs.offsets)
         at, anchors = _anchors(first, hashes)
         known, sizes = unpacked(answers["keys"], np.uint32)
         known = known.astype(np.uint64) | (np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes) << np.uint64(32))
@@ -115,7 +110,7 @@ def _remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
     """Cuts the words of windows that an earlier document has out of each text."""
     docs = open_block(rows)
     ids, data, offsets = docs.ids, docs.data, docs.offsets
-    begin, _, first, hashes = _hashes(data, offsets)
+    begin, _, first, hashes = words.hashed_words(data, offsets)
     starts = np.flatnonzero(words.whole_ngrams(first, WINDOW))
     keys, owner = words.ngram_hashes(hashes, WINDOW)[starts], ids[words.owners(first)[starts]]
     known, _ = unpacked(answers["keys"], np.uint64)

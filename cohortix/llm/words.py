@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18  # working arrays of this many words stay in the processor's cache
 _STEP = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -102,6 +102,16 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(out + (end - begin).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``word_spans`` of many texts, with the hash of each word."""
+    parts, total = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint64))], 0
+    for i, _, part, bounds in slices(data, offsets):
+        begin, end, first = word_spans(part, bounds)
+        parts.append((begin + offsets[i], end + offsets[i], first[1:] + total, span_hashes(part, begin, end)))
+        total += len(begin)
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """The hash of each run of ``n`` consecutive items, whichever texts they lie in."""
     count = max(0, len(hashes) - n + 1)
