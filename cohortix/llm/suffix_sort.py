@@ -16,8 +16,6 @@ import tempfile
 
 import numpy as np
 
-from cohortix.llm import words
-
 MEMORY = 256 << 20
 
 
@@ -115,6 +113,24 @@ def induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray, memory: int =
     return np.concatenate(out[::-1])
 
 
+def name_stretches(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Ranks the stretches from each seed to the next by their characters and, where these are equal, types."""
+    length = np.append(np.diff(seeds), 0) + 1
+    typed = np.append(text.astype(np.uint64) * np.uint64(2) + small + np.uint64(1), np.zeros(8, np.uint64))
+    names, done = np.zeros(len(seeds), np.int64), 0
+    while done < length.max():
+        rows = np.flatnonzero(length > done)
+        key = np.zeros(len(rows), np.uint64)
+        for i in range(done, done + 6):
+            at = np.minimum(seeds[rows] + i, len(typed) - 1)
+            key = (key << np.uint64(10)) | np.where(i < length[rows], typed[at], np.uint64(0))
+        part = np.zeros(len(seeds), np.int64)
+        part[rows] = np.unique(key, return_inverse=True)[1] + 1
+        names = np.unique(names * (int(part.max()) + 1) + part, return_inverse=True)[1].astype(np.int64) if done else part - 1
+        done += 6
+    return names
+
+
 def sort_names(names: np.ndarray, depth: int) -> np.ndarray:
     """Ranks of the suffixes of a string of names, by their first ``depth`` names."""
     if depth <= 1 or len(names) < 2 or names.max() == len(names) - 1:
@@ -128,20 +144,11 @@ def sort_names(names: np.ndarray, depth: int) -> np.ndarray:
 
 
 def sort_suffixes(text: np.ndarray, depth: int, memory: int = MEMORY) -> np.ndarray:
-    """The suffixes of ``text`` (small integers) in the order of at least their first ``depth`` characters, which are below 65535."""
+    """The suffixes of ``text`` (small integers) in the order of at least their first ``depth`` characters, which are below 500."""
     text = np.append(text.astype(np.uint16) + np.uint16(1), np.uint16(0))
     small = suffix_types(text)
     seeds = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     if len(seeds):
-        # First sorts the stretches between seeds, then names them and sorts the string of names.
-        rough = induce(text, small, seeds[np.argsort(text[seeds], kind="stable")], memory)
-        is_seed = np.zeros(len(text), bool)
-        is_seed[seeds] = True
-        ordered = rough[is_seed[rough]]
-        end = np.append(seeds[1:] + 1, len(text))
-        number = np.searchsorted(seeds, ordered)
-        key = words.span_hashes(text, seeds, end)[number]
-        names = np.empty(len(seeds), np.int64)
-        names[number] = np.cumsum(np.concatenate([[False], key[1:] != key[:-1]]))
+        names = name_stretches(text, small, seeds)
         seeds = seeds[np.argsort(sort_names(names, depth // 2 + 1), kind="stable")]
     return induce(text, small, seeds, memory)[1:]
