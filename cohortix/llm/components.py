@@ -22,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest member of each linked node's component.
 
     ``links`` has two columns of one orderable type, one row for each link.
-    Returns ``node`` and ``root`` for every node that has a link to another.
+    Returns ``node`` and ``root`` for every linked node but the roots themselves.
     Nodes are attached to their smallest neighbour, first all larger and then
     all smaller neighbours in turn, until every node points to its root; this
     takes about log(longest path) steps and keeps the number of links.

@@ -8,9 +8,8 @@ backwards, are likely neighbours of each other, so Spark joins bring their
 vectors together and keep the best links. A query walks the graph greedily: it
 expands the best nodes found so far until its best ``BEAM`` (at least ``k``) have all been expanded.
 
-An extra coordinate gives all vectors the same length, which makes the
-largest inner product the nearest neighbour for vectors of any length.
-Copies of a vector are one node, and all of them are returned.
+Links, too, go by the largest inner product, so vectors need not have the same
+length. Copies of a vector are one node, and all of them are returned.
 
 Defined cases: vectors that are NULL, all zero, or hold a NULL or non-finite
 number take no part; an id that occurs twice is returned twice; with fewer than
@@ -88,14 +87,12 @@ def _merged(lists: DataFrame, groups: int) -> DataFrame:
 
 def build_graph(vectors: DataFrame, seed: int = 11) -> DataFrame:
     """The neighbour graph of distinct vectors (``id``, ``embedding``): ``id``, ``near`` and ``scores``, best first."""
-    norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    count, longest = vectors.agg(F.count(F.lit(1)), F.max(norm)).first()
-    longest = longest or 0.0
+    count = vectors.count()
     groups = max(1, math.ceil(count / GROUP))
     bits = max(0, math.ceil(math.log2(max(1, count / LEAF))))
 
     def products(x: np.ndarray) -> np.ndarray:
-        x = np.column_stack([x, np.sqrt(np.maximum(0, longest - (x * x).sum(axis=1)))]).astype(np.float32)
+        x = x.astype(np.float32)
         out = x @ x.T
         np.fill_diagonal(out, -np.inf)
         return out
