@@ -54,9 +54,9 @@ def activity_cohort(
 
     Adds ``count_name``, the key's number of in-window rows. Rows are first
     made distinct on ``row_key``; NULL keys never qualify. The per-key count
-    is a partial aggregation (skew-safe) joined back on the key, which lets
-    adaptive execution split a very active key across tasks or broadcast the
-    counts when they turn out small; no window over a whole key is used.
+    is a partial aggregation joined back on the key, and small counts are
+    broadcast; no window over a whole key is used. In a shuffle join, the
+    rows of one very active key stay in one task.
     """
     window = since(df, ts, start).where(F.col(key).isNotNull())
     if row_key is not None:
@@ -65,11 +65,6 @@ def activity_cohort(
     return window.join(counts, key, "inner")
 
 
-def flags(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
-    """Adds one boolean column per named predicate; an unknown (NULL) result is false."""
-    return df.withColumns({name: F.coalesce(pred, F.lit(False)) for name, pred in predicates.items()})
-
-
 def is_true(c: str | Column) -> Column:
     """True only when the value is true; NULL counts as false."""
     return (F.col(c) if isinstance(c, str) else c).eqNullSafe(F.lit(True))

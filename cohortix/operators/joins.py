@@ -15,11 +15,6 @@ def left_chain(root: DataFrame, steps: list[tuple[DataFrame, str]]) -> DataFrame
     return out
 
 
-def attach(df: DataFrame, agg: DataFrame, key: str) -> DataFrame:
-    """Puts a per-key aggregate back on every row of ``df``."""
-    return df.join(agg, key, "left")
-
-
 def left_join_nullable_key(df: DataFrame, dims: list[DataFrame], key: str) -> DataFrame:
     """Left-joins dimension tables on a key that is often NULL.
 

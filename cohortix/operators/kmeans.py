@@ -41,15 +41,16 @@ def cluster_means(df: DataFrame, cols: list[str], label: str) -> dict[int, list[
 
 
 def lloyd_refine(
-    df: DataFrame, cols: list[str], centers: list[list[float]], max_steps: int = 200, tol: float = 1e-12
+    df: DataFrame, cols: list[str], centers: list[list[float]], tol: float = 1e-12
 ) -> list[list[float]]:
     """Lloyd steps until every centre equals the mean of its members.
 
     An empty cluster keeps its centre. Stops when no centre moves by more
-    than ``tol`` relative to its scale.
+    than ``tol`` relative to its scale. Each step lowers the total distance, so
+    centres that come back mean that rounding keeps the steps going: an error.
     """
-    current = [list(c) for c in centers]
-    for _ in range(max_steps):
+    current, seen = [list(c) for c in centers], set()
+    while True:
         means = cluster_means(df.withColumn("__c", nearest_center(cols, current)), cols, "__c")
         moved = 0.0
         for i, m in means.items():
@@ -57,8 +58,10 @@ def lloyd_refine(
             moved = max(moved, max(abs(a - b) for a, b in zip(m, current[i])) / scale)
             current[i] = m
         if moved <= tol:
-            break
-    return current
+            return current
+        if (state := tuple(map(tuple, current))) in seen:
+            raise RuntimeError("k-means centres repeat without settling")
+        seen.add(state)
 
 
 def fit_kmeans(df: DataFrame, cols: list[str], k: int = 5, seed: int = 0, max_iter: int = 300) -> list[list[float]]:

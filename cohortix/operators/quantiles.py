@@ -9,15 +9,14 @@ in three distributed passes:
    each target rank between two values whose ranks are within a small,
    guaranteed distance of it;
 2. one aggregation counts, per group, the values below each bracket and
-   inside it, which checks that the target ranks really fall inside;
+   inside it, and notes the nearest value on either side, since a target
+   rank can lie one place outside;
 3. only the values inside the brackets are reduced to (value, count) pairs
    and ranked, so ties collapse and the ranked set is a tiny fraction of
    the group.
 
-A bracket that fails its check (not expected, since the sketch bounds its
-rank error) falls back to the whole group for that group and probability,
-so the result is exact in every case. Interpolation is linear at position
-``(n - 1) p`` of the sorted values.
+The sketch bounds its rank error, so a target rank further outside is an
+error. Interpolation is linear at position ``(n - 1) p`` of the sorted values.
 """
 
 from __future__ import annotations
@@ -29,15 +28,6 @@ from pyspark.sql import functions as F
 
 from cohortix.operators.scaling import attach_row
 
-_NEG_INF = float("-inf")
-_POS_INF = float("inf")
-
-
-def _key_cond(left: DataFrame, right: DataFrame, keys: list[str]) -> Column | bool:
-    if not keys:
-        return F.lit(True)
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
 
 def _join_on_keys(data: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
     """Joins one-row-per-group statistics to the rows, NULL keys matching NULL keys."""
@@ -76,7 +66,7 @@ def exact_quantiles(
         F.percentile_approx("__v", bracket_probs, accuracy).alias("__b"),
     )
 
-    # Pass 2: counts below and inside each bracket, on the full rows.
+    # Pass 2: counts below and inside each bracket and the values next to it, on the full rows.
     joined = _join_on_keys(data, sketch, keys)
     lo = [F.col("__b")[i] for i in range(m)]
     hi = [F.col("__b")[m + i] for i in range(m)]
@@ -85,6 +75,8 @@ def exact_quantiles(
         F.first("__b").alias("__b"),
         *[F.count_if(F.col("__v") < lo[i]).alias(f"__below{i}") for i in range(m)],
         *[F.count_if((F.col("__v") >= lo[i]) & (F.col("__v") <= hi[i])).alias(f"__in{i}") for i in range(m)],
+        *[F.max(F.when(F.col("__v") < lo[i], F.col("__v"))).alias(f"__prev{i}") for i in range(m)],
+        *[F.min(F.when(F.col("__v") > hi[i], F.col("__v"))).alias(f"__next{i}") for i in range(m)],
     )
     n = F.col("__n")
     specs = []
@@ -93,13 +85,16 @@ def exact_quantiles(
         k = F.floor(pos).cast("bigint")
         k2 = F.least(k + 1, n - 1)
         below, inside = F.col(f"__below{i}"), F.col(f"__in{i}")
-        ok = (below <= k) & (below + inside - 1 >= k2)
+        near = (below - 1 <= k) & (k < below + inside)
         specs.append(
             F.struct(
                 F.lit(i).alias("i"),
-                F.when(ok, lo[i]).otherwise(F.lit(_NEG_INF)).alias("lo"),
-                F.when(ok, hi[i]).otherwise(F.lit(_POS_INF)).alias("hi"),
-                F.when(ok, below).otherwise(F.lit(0)).cast("bigint").alias("below"),
+                F.when(near, lo[i]).otherwise(F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")).alias("lo"),
+                hi[i].alias("hi"),
+                below.alias("below"),
+                inside.alias("inside"),
+                F.col(f"__prev{i}").alias("prev"),
+                F.col(f"__next{i}").alias("next"),
                 k.alias("k"),
                 k2.alias("k2"),
                 (pos - k).alias("frac"),
@@ -121,12 +116,15 @@ def exact_quantiles(
     )
     s = F.col("__s")
 
-    def covers(r: Column) -> Column:
-        return (F.col("__first") <= r) & (F.col("__last") >= r)
+    def value_at(r: Column) -> Column:
+        """The value of rank ``r``: next to the bracket, or among the ranked ones."""
+        inside = (F.col("__first") <= r) & (F.col("__last") >= r)
+        beside = F.when(r < s["below"], s["prev"]).when(r >= s["below"] + s["inside"], s["next"])
+        return F.max(F.coalesce(beside, F.when(inside, F.col("__v"))))
 
     picked = ranked.groupBy(*keys, F.col("__s")["i"].alias("__i")).agg(
-        F.max(F.when(covers(s["k"]), F.col("__v"))).alias("__vk"),
-        F.max(F.when(covers(s["k2"]), F.col("__v"))).alias("__vk2"),
+        value_at(s["k"]).alias("__vk"),
+        value_at(s["k2"]).alias("__vk2"),
         F.first(s["frac"]).alias("__frac"),
     )
     q = F.col("__vk") + F.col("__frac") * (F.col("__vk2") - F.col("__vk"))

@@ -41,26 +41,6 @@ def with_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
     return attach_row(df, bounds)
 
 
-def minmax_scale(df: DataFrame, cols: list[str], suffix: str = "") -> DataFrame:
-    """``(x - min) / (max - min)`` over all rows for each column.
-
-    NULL stays NULL; a constant column (max = min) gives NULL rather than a
-    division error. With ``suffix`` the scaled values are added as new
-    columns, otherwise they replace the originals.
-    """
-    b = bounds_row(df, cols)
-    out = with_bounds(df, b)
-    out = out.withColumns(
-        {
-            f"{c}{suffix}": F.try_divide(
-                F.col(c).cast("double") - F.col(f"min__{c}"), F.col(f"max__{c}") - F.col(f"min__{c}")
-            )
-            for c in cols
-        }
-    )
-    return out.drop(*b.columns)
-
-
 def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
     """Population z-scores ``(x - mean) / stddev_pop`` for each column.
 

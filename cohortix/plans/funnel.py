@@ -191,9 +191,9 @@ def ride_funnel_approx(
 ) -> DataFrame:
     """The funnel with HyperLogLog++ distinct counts, for very large inputs.
 
-    Every distinct count is a mergeable sketch (``approx_count_distinct``),
-    so no step needs a shuffle keyed by user or ride: partial sketches are
-    built map-side and merged per segment. Ride ids are unique per ride, so
+    Every distinct count is a mergeable sketch (``approx_count_distinct``):
+    partial sketches are built map-side and merged per segment. The joins
+    still shuffle by user and ride, as in the exact funnel. Ride ids are unique per ride, so
     the per-user ride counts stay exact sums; the distinct user counts of
     downloads, signups and reviews are approximate.
     """

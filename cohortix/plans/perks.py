@@ -28,6 +28,7 @@ from cohortix.plans.travel import (
     user_demographics,
     with_trip_distance,
 )
+from cohortix.sources.workspace import materialize
 
 PERKS = [
     "free_hotel_meals",
@@ -87,20 +88,21 @@ def scoring_sessions(t: dict[str, DataFrame], start: str = STUDY_START, more_tha
     """Cohort sessions with every column the perk rules read.
 
     Whole-history spend is aggregated per user over all sessions and joined
-    on user_id next to the user's demographics, before the trip join.
+    on user_id next to the user's demographics, before the trip join. A user
+    may have sessions and spend without a profile row.
     """
     demo = user_demographics(t["users"], as_of).select("user_id", "age", "has_children")
     coords = t["users"].select("user_id", "home_airport_lat", "home_airport_lon")
     spend = lifetime_spend(t["sessions"], t["hotels"], t["flights"]).select("user_id", "above_1000")
-    users = coords.join(demo, "user_id", "left").join(spend, "user_id", "left")
+    users = coords.join(demo, "user_id", "left").join(spend, "user_id", "full")
     hotels = t["hotels"].select("trip_id", "rooms", "nights")
     flights = t["flights"].select("trip_id", "checked_bags", "destination_airport_lat", "destination_airport_lon")
     return with_trip_distance(enrich(cohort(t["sessions"], start, more_than), users, hotels, flights))
 
 
 def perk_scores(t: dict[str, DataFrame], **params) -> DataFrame:
-    """Five perk scores per cohort user."""
-    return rule_scores(scoring_sessions(t, **params), "user_id", perk_rules())
+    """Five perk scores per cohort user, written once because every rank and histogram reads them."""
+    return materialize(rule_scores(scoring_sessions(t, **params), "user_id", perk_rules()), "perk-scores")
 
 
 def assign_perks(scores: DataFrame) -> DataFrame:

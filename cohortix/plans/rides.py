@@ -24,7 +24,8 @@ TOP_WAIT_BAND = 15
 
 def hourly_demand(rides: DataFrame) -> DataFrame:
     """Requests per hour of day with accepted, completed and cancelled counts and shares."""
-    r = distinct_by(rides.where(F.col("request_ts").isNotNull()), "ride_id")
+    used = rides.select("ride_id", "request_ts", "accept_ts", "dropoff_ts", "cancel_ts")
+    r = distinct_by(used.where(F.col("request_ts").isNotNull()), "ride_id")
     out = r.groupBy(F.hour("request_ts").cast("int").alias("request_hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("accept_ts").isNotNull()).alias("accepted"),
@@ -38,7 +39,8 @@ def hourly_demand(rides: DataFrame) -> DataFrame:
 
 def accepted_waits(rides: DataFrame) -> DataFrame:
     """Distinct accepted rides with their request hour and wait in seconds (negative kept)."""
-    r = distinct_by(rides.where(F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull()), "ride_id")
+    used = rides.select("ride_id", "request_ts", "accept_ts")
+    r = distinct_by(used.where(F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull()), "ride_id")
     return r.select(
         F.hour("request_ts").cast("int").alias("request_hour"),
         duration_seconds("request_ts", "accept_ts").alias("wait_s"),
@@ -68,7 +70,8 @@ def wait_cancellation(rides: DataFrame) -> DataFrame:
 
     Waits of 15 minutes or more share band 15; negative waits go to band -1.
     """
-    r = distinct_by(rides.where(F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull()), "ride_id")
+    used = rides.select("ride_id", "request_ts", "accept_ts", "pickup_ts", "cancel_ts")
+    r = distinct_by(used.where(F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull()), "ride_id")
     us = duration_micros("request_ts", "accept_ts")
     minutes = F.floor(us / F.lit(60_000_000)).cast("int")
     band = F.when(us < 0, F.lit(-1)).when(minutes >= TOP_WAIT_BAND, F.lit(TOP_WAIT_BAND)).otherwise(minutes)

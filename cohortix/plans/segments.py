@@ -185,17 +185,16 @@ def feature_correlation(prepared: DataFrame, cols: list[str] = PROFILED) -> Data
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     row = centred.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"s__{a}__{b}") for a, b in pairs])
 
-    def r(a: str, b: str):
-        i, j = sorted((cols.index(a), cols.index(b)))
-        first, second = cols[i], cols[j]
-        ss_a, ss_b = F.col(f"s__{first}__{first}"), F.col(f"s__{second}__{second}")
-        if a == b:
-            return F.when(ss_a > 0, F.lit(1.0))
-        raw = F.when((ss_a > 0) & (ss_b > 0), F.col(f"s__{first}__{second}") / F.sqrt(ss_a * ss_b))
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    def entry(a: str, b: str):
+        first, second = sorted((a, b), key=cols.index)
+        sums = {"ab": f"s__{first}__{second}", "aa": f"s__{a}__{a}", "bb": f"s__{b}__{b}"}
+        return F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), *[F.col(c).alias(n) for n, c in sums.items()])
 
-    entries = [F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r(a, b).alias("r")) for a in cols for b in cols]
-    return row.select(F.inline(F.array(*entries)))
+    # The pairs become rows first, so the formula is compiled once.
+    rows = row.select(F.inline(F.array(*[entry(a, b) for a in cols for b in cols])))
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("ab") / F.sqrt(F.col("aa") * F.col("bb"))))
+    r = F.when(F.col("feature_a") == F.col("feature_b"), F.lit(1.0)).otherwise(clamped)
+    return rows.select("feature_a", "feature_b", F.when((F.col("aa") > 0) & (F.col("bb") > 0), r).alias("r"))
 
 
 def long_features(prepared: DataFrame, assignment: DataFrame, cols: list[str] = PROFILED) -> DataFrame:
@@ -281,7 +280,7 @@ def _segmented(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     """Prepared features, z-scores and the segment assignment, from the exported file."""
     path = work_dir(spark, "features_csv")
     export_features(spark, _features(spark, data_dir), path)
-    prepared = prepare(read_csv(spark, path, FEATURE_SCHEMA))
+    prepared = materialize(prepare(read_csv(spark, path, FEATURE_SCHEMA)), "prepared-features")
     z, assignment = segment(prepared)
     out = work_dir(spark, "segments")
     assignment.write.parquet(out)

@@ -217,14 +217,24 @@ def lifetime_spend(sessions: DataFrame, hotels: DataFrame, flights: DataFrame) -
 
     Spend is fare x seats + room price x rooms x nights, for sessions whose
     five parts are all present. Sums stay exact decimals, so ``above_1000``
-    is an exact ``sum > 1000 x count`` test.
+    is an exact ``sum > 1000 x count`` test. Sessions are counted per user and
+    trip before the joins, so an account's many browsing sessions are one row there.
     """
-    s = distinct_sessions(sessions).where(F.col("user_id").isNotNull()).select("user_id", "trip_id")
+    s = (
+        sessions.where(F.col("user_id").isNotNull())
+        .select("session_id", "user_id", "trip_id")
+        .distinct()
+        .groupBy("user_id", "trip_id")
+        .agg(F.count(F.lit(1)).cast("int").alias("__sessions"))
+    )
     trips = left_join_nullable_key(
         s, [hotels.select("trip_id", "hotel_per_room_usd", "rooms", "nights"), flights.select("trip_id", "base_fare_usd", "seats")], "trip_id"
     )
     spend = F.col("base_fare_usd") * F.col("seats") + F.col("hotel_per_room_usd") * F.col("rooms") * F.col("nights")
-    per_user = trips.groupBy("user_id").agg(F.sum(spend).alias("__total"), F.count(spend).alias("__n"))
+    per_user = trips.groupBy("user_id").agg(
+        F.sum(spend * F.col("__sessions")).alias("__total"),
+        F.coalesce(F.sum(F.when(spend.isNotNull(), F.col("__sessions"))), F.lit(0)).alias("__n"),
+    )
     return per_user.select(
         "user_id",
         F.try_divide(F.col("__total").cast("double"), F.col("__n")).alias("avg_amount_spent"),
@@ -245,10 +255,6 @@ def enriched_cohort(
     return with_trip_distance(enrich(c, users, hotels, flights))
 
 
-def _sum_or_null(c: Column) -> Column:
-    return F.sum(c)
-
-
 def user_metrics(enriched: DataFrame) -> DataFrame:
     """All per-user behavioural metrics in one aggregation over cohort sessions.
 

@@ -1,7 +1,7 @@
 """Table sources and sinks: declared schemas, Parquet and CSV, shared work folders."""
 
 from cohortix.sources.schemas import AB_TABLES, RIDE_TABLES, TABLES, TRAVEL_TABLES
-from cohortix.sources.tables import load, load_many, read_csv, stream_table, table_path, write_csv
+from cohortix.sources.tables import load, load_many, read_csv, table_path, write_csv
 from cohortix.sources.workspace import checkpoint_root, materialize, work_dir
 
 __all__ = [
@@ -14,7 +14,6 @@ __all__ = [
     "load_many",
     "materialize",
     "read_csv",
-    "stream_table",
     "table_path",
     "work_dir",
     "write_csv",

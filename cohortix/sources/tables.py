@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 from cohortix.sources.schemas import TABLES
 
 
+# How text is kept exactly in delimited files.
+CSV_TEXT = {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -33,30 +37,16 @@ def load_many(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[
     return {name: load(spark, data_dir, name) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read a named table as a stream of its files, oldest first.
-
-    The glob form lets the file source accept a table stored as one file as
-    well as a folder of part files. New files dropped next to it later are
-    picked up by the next trigger.
-    """
-    reader = spark.readStream.schema(TABLES[name]).option("latestFirst", "false")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(table_path(data_dir, name) + "*")
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as comma-separated text with one header line.
 
     Doubles are written with Spark's shortest round-tripping representation,
-    so reading back with the same schema restores the same values; NULL is
-    written as an empty field and read back as NULL.
+    so reading back with the same schema restores the same values. Text keeps
+    its spaces, quotes and line breaks; NULL is written as ``\\N`` and empty text as ``""``.
     """
     (
         df.write.mode("overwrite")
-        .option("header", "true")
-        .option("nullValue", "")
+        .options(header="true", **CSV_TEXT)
         .option("emptyValue", '""')
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
@@ -65,7 +55,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read delimited text with a header; declared schema when given, else inferred."""
-    reader = spark.read.option("header", "true").option("nullValue", "").option("mode", "FAILFAST")
+    reader = spark.read.options(header="true", multiLine="true", mode="FAILFAST", **CSV_TEXT)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
