@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cohortix.functions.dates import ntz_literal
+from cohortix.sources.workspace import materialize
 
 
 def since(df: DataFrame, ts: str, start: str | dt.date | dt.datetime) -> DataFrame:
@@ -49,20 +50,25 @@ def activity_cohort(
     more_than: int = 7,
     count_name: str = "num_sessions",
     row_key: str | None = "session_id",
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """In-window rows of keys with more than ``more_than`` in-window rows.
 
     Adds ``count_name``, the key's number of in-window rows. Rows are first
-    made distinct on ``row_key``; NULL keys never qualify. The per-key count
-    is a partial aggregation joined back on the key, and small counts are
-    broadcast; no window over a whole key is used. In a shuffle join, the
-    rows of one very active key stay in one task.
+    made distinct on ``row_key``; NULL keys never qualify. ``details``, a
+    table unique on ``key``, adds its columns (NULL where a key is missing).
+
+    The per-key counts are written with their details to the work folder, and
+    the rows join them once. Neither side of that join is an aggregate, so
+    adaptive execution can split the rows of a very active key.
     """
     window = since(df, ts, start).where(F.col(key).isNotNull())
     if row_key is not None:
         window = distinct_by(window, row_key)
     counts = count_by(window, [key], count_name).where(F.col(count_name) > more_than)
-    return window.join(counts, key, "inner")
+    if details is not None:
+        counts = counts.join(details, key, "left")
+    return window.join(materialize(counts, "cohort-keys"), key, "inner")
 
 
 def is_true(c: str | Column) -> Column:

@@ -15,13 +15,13 @@ def left_chain(root: DataFrame, steps: list[tuple[DataFrame, str]]) -> DataFrame
     return out
 
 
-def left_join_nullable_key(df: DataFrame, dims: list[DataFrame], key: str) -> DataFrame:
+def left_join_nullable_key(df: DataFrame, dims: list[DataFrame], key: str, row_key: str | None = None) -> DataFrame:
     """Left-joins dimension tables on a key that is often NULL.
 
     A NULL key matches nothing, but in a shuffle join every NULL-key row
     hashes to the same partition, which becomes one huge task when most
     rows lack the key (browsing sessions have no trip). For text keys, a
-    NULL is replaced by a salt derived from the row's own values, prefixed
+    NULL is replaced by a salt derived from ``row_key`` (all columns if none is given), prefixed
     with a control character no real key carries: it spreads those rows
     evenly and still matches nothing. The plan stays a single pass over
     ``df``. Other key types join as they are and rely on adaptive skew-join
@@ -29,7 +29,7 @@ def left_join_nullable_key(df: DataFrame, dims: list[DataFrame], key: str) -> Da
     """
     if not isinstance(df.schema[key].dataType, StringType):
         return left_chain(df, [(dim, key) for dim in dims])
-    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*([row_key] if row_key else df.columns)).cast("string"))
     out = df.withColumn("__join_key", F.coalesce(F.col(key), salt))
     for dim in dims:
         out = out.join(dim.withColumnRenamed(key, "__join_key"), "__join_key", "left")

@@ -24,9 +24,10 @@ from cohortix.functions.dates import date_literal
 from cohortix.functions.numeric import safe_div
 from cohortix.functions.stats import Z_975, two_sided_normal_p
 from cohortix.operators.cohort import distinct_by
+from cohortix.operators.quantiles import exact_quantiles
 from cohortix.operators.reshape import rows_from_columns
 from cohortix.sources.tables import load
-from cohortix.sources.workspace import work_dir
+from cohortix.sources.workspace import materialize, work_dir
 
 # The test ran from the first to the last day below, both included.
 WINDOW_START = "2023-01-25"
@@ -235,6 +236,22 @@ def _ab(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "ab_activity"), load(spark, data_dir, "ab_assignments")
 
 
+def spend_quantiles(
+    activity: DataFrame, assignments: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
+    """Per arm: buyers, and the exact median and 90th percentile of what they spent (NULL without buyers)."""
+    users = materialize(user_spend(activity, assignments, start, end, ()), "user-spend")
+    names = ["median_spend", "p90_spend"]
+    spread = exact_quantiles(users.where("buyer"), ["arm"], "spend", [0.5, 0.9], names)
+    buyers = users.groupBy("arm").agg(F.count_if("buyer").alias("buyers"))
+    return buyers.join(spread, buyers["arm"].eqNullSafe(spread["arm"]), "left").select(buyers["arm"], "buyers", *names)
+
+
+def ab_spend_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend quantiles of the buyers in each arm."""
+    return spend_quantiles(load(spark, data_dir, "ab_activity"), load(spark, data_dir, "ab_assignments"))
+
+
 def ab_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readout per arm over the tables in ``data_dir``."""
     return ab_metrics(*_ab(spark, data_dir))
@@ -306,3 +323,11 @@ AB_SEGMENT_METRICS_SQL = (
         for d in SEGMENT_DIMENSIONS
     )
 )
+
+AB_SPEND_QUANTILES_SQL = """
+WITH p AS (SELECT user_id, CAST(sum(spent) AS DOUBLE) AS spend FROM ab_activity
+           WHERE dt BETWEEN DATE '2023-01-25' AND DATE '2023-02-06' AND spent IS NOT NULL GROUP BY user_id),
+u AS (SELECT DISTINCT user_id, arm FROM ab_assignments WHERE user_id IS NOT NULL)
+SELECT arm, count(spend) AS buyers, quantile_cont(spend, 0.5) AS median_spend, quantile_cont(spend, 0.9) AS p90_spend
+FROM u LEFT JOIN p ON p.user_id = u.user_id GROUP BY arm
+"""

@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 from cohortix.operators.upsert import compact, current, merge_batch
 from cohortix.plans.funnel import ride_funnel
 from cohortix.sources.schemas import RIDE_TABLES, SESSIONS, TABLES
+from cohortix.sources.workspace import materialize
 
 SESSION_KEY = ["session_id"]
 USER_KEY = ["user_id"]
@@ -84,8 +85,9 @@ def apply_activity_batch(spark: SparkSession, batch: DataFrame, root: str, batch
     before = current(spark, f"{root}/sessions", SESSIONS, SESSION_KEY, before=batch_id)
     replaced = before.join(stored.select(*SESSION_KEY), SESSION_KEY, "left_semi").select("user_id")
     touched = stored.select("user_id").unionByName(replaced).where(F.col("user_id").isNotNull()).distinct()
-    merged = sessions_table(spark, root).join(touched, USER_KEY, "left_semi")
-    merge_batch(activity_totals(merged), f"{root}/activity", USER_KEY, batch_id)
+    # Totals first: a busy account is one row by the time it meets the touched users.
+    totals = activity_totals(sessions_table(spark, root)).join(touched, USER_KEY, "left_semi")
+    merge_batch(totals, f"{root}/activity", USER_KEY, batch_id)
 
 
 def activity_table(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +149,7 @@ def refresh_funnel_days(spark: SparkSession, batch: dict[str, DataFrame], root:
 
     The batch rows are kept at ``<root>/raw/<table>/batch_id=<n>``; the
     funnel table at ``<root>/funnel`` is split by download_dt, and only the
-    touched days are recomputed (over every row received so far) and
+    touched days are recomputed, from the rows of those days' users, and
     replaced, by dynamic partition overwrite.
     """
     for name in RIDE_TABLES:
@@ -161,7 +163,13 @@ def refresh_funnel_days(spark: SparkSession, batch: dict[str, DataFrame], root:
     downloads = seen["app_downloads"].join(
         F.broadcast(days), F.to_date(seen["app_downloads"]["download_ts"]) == days["download_dt"], "left_semi"
     )
-    funnel = ride_funnel(downloads, seen["signups"], seen["ride_requests"], seen["ride_transactions"], seen["reviews"])
+    keys = downloads.select(F.col("app_download_key").alias("session_id"))
+    signups = materialize(seen["signups"].join(keys, "session_id", "left_semi"), "touched-signups")
+    users = signups.select("user_id")
+    rides = seen["ride_requests"].join(users, "user_id", "left_semi")
+    charges = seen["ride_transactions"].join(rides.select("ride_id"), "ride_id", "left_semi")
+    reviews = seen["reviews"].join(users, "user_id", "left_semi")
+    funnel = ride_funnel(downloads, signups, rides, charges, reviews)
     (
         funnel.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

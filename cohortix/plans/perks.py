@@ -21,8 +21,7 @@ from cohortix.plans.travel import (
     AS_OF,
     MORE_THAN,
     STUDY_START,
-    cohort,
-    enrich,
+    enriched_sessions,
     lifetime_spend,
     load_travel_tables,
     user_demographics,
@@ -97,7 +96,7 @@ def scoring_sessions(t: dict[str, DataFrame], start: str = STUDY_START, more_tha
     users = coords.join(demo, "user_id", "left").join(spend, "user_id", "full")
     hotels = t["hotels"].select("trip_id", "rooms", "nights")
     flights = t["flights"].select("trip_id", "checked_bags", "destination_airport_lat", "destination_airport_lon")
-    return with_trip_distance(enrich(cohort(t["sessions"], start, more_than), users, hotels, flights))
+    return with_trip_distance(enriched_sessions(t["sessions"], users, hotels, flights, start, more_than))
 
 
 def perk_scores(t: dict[str, DataFrame], **params) -> DataFrame:

@@ -17,6 +17,7 @@ from cohortix.operators.quantiles import approx_quantiles, exact_quantiles
 from cohortix.operators.scaling import attach_row
 from cohortix.plans.funnel import matched_downloads, user_segments
 from cohortix.sources.tables import load, load_many
+from cohortix.sources.workspace import materialize
 
 # Waits of this many whole minutes or more share the top band.
 TOP_WAIT_BAND = 15
@@ -115,16 +116,16 @@ def driver_wait_tiers(rides: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     A driver's tier is floor(log2(requests)) over their distinct rides, so
     tier t holds drivers with 2^t to 2^(t+1) - 1 requests; tiers come from
-    a per-driver aggregation, with no global ordering of drivers. Per tier:
+    a per-driver aggregation, with no global ordering of drivers, and are
+    written before the rides join them, so a busy driver's rides can be split. Per tier:
     drivers, accepted rides, mean wait, and the exact median and 90th
     percentile (the skew-safe quantiles, since one tier may hold most
     rides).
     """
     r = distinct_by(rides.select("ride_id", "driver_id", "request_ts", "accept_ts"), "ride_id")
     r = r.where(F.col("ride_id").isNotNull())
-    tiers = r.groupBy("driver_id").agg(
-        F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("volume_tier")
-    )
+    tier = F.floor(F.log2(F.count(F.lit(1)))).cast("int")
+    tiers = materialize(r.groupBy("driver_id").agg(tier.alias("volume_tier")), "driver-tiers")
     drivers = tiers.groupBy("volume_tier").agg(F.count(F.lit(1)).alias("drivers"))
     waits = (
         r.where(F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull())

@@ -94,9 +94,11 @@ def session_counts(sessions: DataFrame, start: str = STUDY_START) -> DataFrame:
     return count_by(filter_since(keys, start), ["user_id"], "num_sessions")
 
 
-def cohort(sessions: DataFrame, start: str = STUDY_START, more_than: int = MORE_THAN) -> DataFrame:
-    """In-window sessions of users with more than ``more_than`` of them, plus ``num_sessions``."""
-    return activity_cohort(sessions, "user_id", "session_start", start, more_than)
+def cohort(
+    sessions: DataFrame, start: str = STUDY_START, more_than: int = MORE_THAN, users: DataFrame | None = None
+) -> DataFrame:
+    """In-window sessions of users with more than ``more_than`` of them, plus ``num_sessions`` and columns of ``users``."""
+    return activity_cohort(sessions, "user_id", "session_start", start, more_than, details=users)
 
 
 def cohort_summary(sessions: DataFrame, start: str = STUDY_START, more_than: int = MORE_THAN) -> DataFrame:
@@ -168,7 +170,22 @@ def enrich(sessions: DataFrame, users: DataFrame, hotels: DataFrame, flights: Da
     multiplied. NULL keys skip the join instead of hashing to one partition.
     """
     with_users = left_join_nullable_key(sessions, [users], "user_id")
-    return left_join_nullable_key(with_users, [hotels, flights], "trip_id")
+    return left_join_nullable_key(with_users, [hotels, flights], "trip_id", "session_id")
+
+
+def enriched_sessions(
+    sessions: DataFrame,
+    users: DataFrame,
+    hotels: DataFrame,
+    flights: DataFrame,
+    start: str = STUDY_START,
+    more_than: int = MORE_THAN,
+) -> DataFrame:
+    """Cohort sessions with ``num_sessions`` and their user's, hotel's and flight's columns.
+
+    Users join the per-user counts, so the sessions themselves join on user_id only once.
+    """
+    return left_join_nullable_key(cohort(sessions, start, more_than, users), [hotels, flights], "trip_id", "session_id")
 
 
 def session_enrich(sessions: DataFrame, users: DataFrame, hotels: DataFrame, flights: DataFrame) -> DataFrame:
@@ -186,7 +203,7 @@ def cohort_extract(
     more_than: int = MORE_THAN,
 ) -> DataFrame:
     """The 42-column extract: cohort sessions with session count and all details."""
-    out = enrich(cohort(sessions, start, more_than), users, hotels, flights)
+    out = enriched_sessions(sessions, users, hotels, flights, start, more_than)
     rest = [c for c in SESSION_COLUMNS if c != "session_id"]
     return out.select("session_id", "num_sessions", *rest, *USER_COLUMNS, *HOTEL_COLUMNS, *FLIGHT_COLUMNS)
 
@@ -251,8 +268,27 @@ def enriched_cohort(
     flights = t["flights"].select(
         "trip_id", "seats", "checked_bags", "destination_airport_lat", "destination_airport_lon", "base_fare_usd"
     )
-    c = cohort(t["sessions"], start, more_than)
-    return with_trip_distance(enrich(c, users, hotels, flights))
+    return with_trip_distance(enriched_sessions(t["sessions"], users, hotels, flights, start, more_than))
+
+
+def _booking_aggregates() -> list[Column]:
+    """The metrics that need session columns alone."""
+    num_trips = F.count("trip_id")
+    booked = F.count_if(is_true("flight_booked") | is_true("hotel_booked"))
+    booked_both = F.count_if(is_true("flight_booked") & is_true("hotel_booked"))
+    return [
+        num_trips.alias("num_trips"),
+        F.count(F.lit(1)).alias("num_sessions"),
+        F.avg(seconds_field("session_start", "session_end")).alias("avg_session"),
+        F.avg(duration_seconds("session_start", "session_end")).alias("avg_session_total"),
+        F.when(num_trips > 0, safe_div(booked_both, booked)).alias("booking_rate"),
+        F.when(num_trips > 0, safe_div(F.count_if(is_true("cancellation")), booked)).alias("cancellation_rate"),
+    ]
+
+
+def booking_metrics(cohort_sessions: DataFrame) -> DataFrame:
+    """Trips, sessions, mean session length, booking and cancellation rate per user."""
+    return cohort_sessions.groupBy("user_id").agg(*_booking_aggregates())
 
 
 def user_metrics(enriched: DataFrame) -> DataFrame:
@@ -263,23 +299,14 @@ def user_metrics(enriched: DataFrame) -> DataFrame:
     roundings of the mean to two places; per-session means divide by all
     sessions, trips or not. A zero or NULL divisor gives NULL.
     """
-    booked_any = is_true("flight_booked") | is_true("hotel_booked")
-    booked_both = is_true("flight_booked") & is_true("hotel_booked")
     n = F.count(F.lit(1))
-    num_trips = F.count("trip_id")
-    e = F.count_if(booked_any)
     flight_amt_units = F.sum((F.col("flight_discount_amount") * 100).cast("bigint"))
     hotel_amt_units = F.sum((F.col("hotel_discount_amount") * 100).cast("bigint"))
     flight_saving = F.sum(F.col("flight_discount_amount") * F.col("base_fare_usd"))
     hotel_saving = F.sum(F.col("hotel_per_room_usd") * F.col("rooms") * F.col("hotel_discount_amount"))
     package = F.col("base_fare_usd") + F.col("hotel_per_room_usd") * F.col("rooms")
     agg = enriched.groupBy("user_id").agg(
-        num_trips.alias("num_trips"),
-        n.alias("num_sessions"),
-        F.avg(seconds_field("session_start", "session_end")).alias("avg_session"),
-        F.avg(duration_seconds("session_start", "session_end")).alias("avg_session_total"),
-        F.when(num_trips > 0, safe_div(F.count_if(booked_both), e)).alias("booking_rate"),
-        F.when(num_trips > 0, safe_div(F.count_if(is_true("cancellation")), e)).alias("cancellation_rate"),
+        *_booking_aggregates(),
         safe_div(F.count_if(is_true("flight_discount")), n).alias("discount_flight_proportion"),
         (half_up_mean_hundredths(flight_amt_units, F.count("flight_discount_amount"), 100) / 100.0).alias(
             "average_flight_discount"
@@ -367,6 +394,32 @@ DISCOUNT_COLUMNS = [
 TRAVEL_COLUMNS = ["user_id", "avg_distance_traveled", "avg_night", "avg_rooms", "avg_bags", "avg_amount_spent"]
 
 
+def signup_retention(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Share of the users of each sign-up month who visit in each later calendar month.
+
+    Months run to the last one with any session, active or not. Sessions are
+    reduced to one row per user and month before the join, so a busy account costs a few rows.
+    """
+    month = lambda c: F.trunc(F.col(c).cast("date"), "month")
+    people = users.select("user_id", month("sign_up_date").alias("signup_month")).dropna().distinct()
+    visits = sessions.select("user_id", month("session_start").alias("activity_month")).dropna().distinct()
+    active = visits.join(people, "user_id").groupBy("signup_month", "activity_month").agg(F.count(F.lit(1)).alias("__active"))
+    span = sessions.agg(F.min(month("session_start")).alias("__first"), F.max(month("session_start")).alias("__last"))
+    begin = F.greatest(F.add_months("signup_month", 1), "__first")
+    months = F.when(begin <= F.col("__last"), F.sequence(begin, F.col("__last"), F.expr("INTERVAL 1 MONTH")))
+    grid = attach_row(people.groupBy("signup_month").agg(F.count(F.lit(1)).alias("cohort_users")), span).select(
+        "signup_month", F.explode(months).alias("activity_month"), "cohort_users"
+    )
+    return grid.join(active, ["signup_month", "activity_month"], "left").select(
+        "signup_month",
+        "activity_month",
+        F.months_between("activity_month", "signup_month").cast("int").alias("months_since"),
+        "cohort_users",
+        F.coalesce("__active", F.lit(0)).cast("bigint").alias("active_users"),
+        (F.coalesce("__active", F.lit(0)) / F.col("cohort_users")).alias("retention"),
+    )
+
+
 # Jobs over a folder of tables.
 
 def filter_since_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +497,11 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_booking_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, sessions, session seconds field, booking and cancellation rates per cohort user."""
-    return _metrics(spark, data_dir).select(*BOOKING_COLUMNS)
+    sessions = load_travel_tables(spark, data_dir)["sessions"]
+    used = [
+        "session_id", "user_id", "trip_id", "session_start", "session_end", "flight_booked", "hotel_booked", "cancellation",
+    ]
+    return booking_metrics(cohort(sessions.select(*used))).select(*BOOKING_COLUMNS)
 
 
 def user_discount_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +514,12 @@ def user_travel_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(spark, data_dir).select(*TRAVEL_COLUMNS)
 
 
+def signup_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of travel customers by month of sign-up."""
+    t = load_travel_tables(spark, data_dir)
+    return signup_retention(t["users"], t["sessions"])
+
+
 def run_user_features(spark: SparkSession, input_dir: str, output_dir: str, corrected: bool = False) -> DataFrame:
     """Job: read the four travel tables, write the feature table, return it."""
     user_features(load_travel_tables(spark, input_dir), corrected).write.mode("overwrite").parquet(output_dir)
@@ -550,6 +613,35 @@ COHORT_SESSIONS_SQL = (
     "FROM k s" + _ENRICH_SQL
 )
 
+SIGNUP_RETENTION_SQL = """
+WITH u AS (SELECT DISTINCT user_id, CAST(date_trunc('month', sign_up_date) AS DATE) AS signup_month FROM users
+           WHERE user_id IS NOT NULL AND sign_up_date IS NOT NULL),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', session_start) AS DATE) AS activity_month FROM sessions),
+m AS (SELECT CAST(unnest(generate_series(min(activity_month), max(activity_month), INTERVAL 1 MONTH)) AS DATE)
+             AS activity_month FROM a),
+c AS (SELECT signup_month, count(*) AS cohort_users FROM u GROUP BY signup_month)
+SELECT c.signup_month, m.activity_month,
+       CAST(date_diff('month', c.signup_month, m.activity_month) AS INTEGER) AS months_since,
+       c.cohort_users, count(a.user_id) AS active_users, count(a.user_id) / c.cohort_users AS retention
+FROM c JOIN m ON m.activity_month > c.signup_month
+JOIN u ON u.signup_month = c.signup_month
+LEFT JOIN a ON a.user_id = u.user_id AND a.activity_month = m.activity_month
+GROUP BY c.signup_month, m.activity_month, c.cohort_users
+"""
+
+USER_BOOKING_METRICS_SQL = f"""
+WITH {_COHORT_SQL},
+x AS (SELECT *, epoch_us(session_end) - epoch_us(session_start) AS us,
+             flight_booked IS TRUE OR hotel_booked IS TRUE AS any_booked,
+             flight_booked IS TRUE AND hotel_booked IS TRUE AS both_booked FROM k)
+SELECT user_id, count(trip_id) AS num_trips, count(*) AS num_sessions, avg((us % 60000000) / 1e6) AS avg_session,
+       CASE WHEN count(trip_id) > 0 AND count_if(any_booked) > 0
+            THEN count_if(both_booked) / count_if(any_booked) END AS booking_rate,
+       CASE WHEN count(trip_id) > 0 AND count_if(any_booked) > 0
+            THEN count_if(cancellation IS TRUE) / count_if(any_booked) END AS cancellation_rate
+FROM x GROUP BY user_id
+"""
+
 SESSION_HOURLY_ACTIVITY_SQL = f"""
 WITH s AS ({_WINDOW_SQL}),
 b AS (SELECT *, (flight_booked IS TRUE OR hotel_booked IS TRUE) AND NOT (cancellation IS TRUE) AS booked FROM s)

@@ -4,8 +4,7 @@ Each job reads a table as a stream of files in arrival order, keeps its
 progress in a checkpoint folder (so a restart neither loses nor repeats
 rows), and accepts late rows of any age: no watermark drops anything, so
 deduplication and per-key counts keep their keys in the state store, which
-is partitioned by key across executors (use the RocksDB state store
-provider for large state).
+is partitioned by key across executors and held in RocksDB, so it can outgrow memory.
 
 Two sink shapes are used:
 
@@ -48,6 +47,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def write_append(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Appends the stream's rows to a Parquet table, exactly once."""
+    use_rocksdb_state(stream.sparkSession)
     return _start(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 
@@ -57,6 +57,7 @@ def write_changes(stream: DataFrame, sink: str, checkpoint: str, available_now:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
+    use_rocksdb_state(stream.sparkSession)
     return _start(stream.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
 
 
@@ -80,7 +81,7 @@ def session_dedup(sessions: DataFrame) -> DataFrame:
 
 def cohort_counts(sessions: DataFrame, start: str, more_than: int) -> DataFrame:
     """Running in-window distinct sessions per user, with the cohort flag."""
-    window = session_dedup(sessions).where(F.col("session_start") >= ntz_literal(start))
+    window = session_dedup(sessions.where(F.col("session_start") >= ntz_literal(start)))
     counts = window.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_sessions"))
     return counts.withColumn("in_cohort", F.col("num_sessions") > F.lit(more_than))
 

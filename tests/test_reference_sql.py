@@ -19,11 +19,14 @@ CASES = {
     "ab_metrics": (experiments.ab_metrics_job, experiments.AB_METRICS_SQL),
     "ab_daily_metrics": (experiments.ab_daily_metrics_job, experiments.AB_DAILY_METRICS_SQL),
     "ab_segment_metrics": (experiments.ab_segment_metrics_job, experiments.AB_SEGMENT_METRICS_SQL),
+    "ab_spend_quantiles": (experiments.ab_spend_quantiles_job, experiments.AB_SPEND_QUANTILES_SQL),
     "filter_since": (travel.filter_since_job, travel.FILTER_SINCE_SQL),
     "session_hourly_activity": (travel.session_hourly_activity_job, travel.SESSION_HOURLY_ACTIVITY_SQL),
     "session_counts": (travel.session_counts_job, travel.SESSION_COUNTS_SQL),
     "activity_cohort": (travel.activity_cohort_job, travel.ACTIVITY_COHORT_SQL),
     "cohort_summary": (travel.cohort_summary_job, travel.COHORT_SUMMARY_SQL),
+    "signup_retention": (travel.signup_retention_job, travel.SIGNUP_RETENTION_SQL),
+    "user_booking_metrics": (travel.user_booking_metrics_job, travel.USER_BOOKING_METRICS_SQL),
     "user_demographics": (travel.user_demographics_job, travel.USER_DEMOGRAPHICS_SQL),
     "trip_distance": (travel.trip_distance_job, travel.TRIP_DISTANCE_SQL),
     "lifetime_spend": (travel.lifetime_spend_job, travel.LIFETIME_SPEND_SQL),
