@@ -19,8 +19,11 @@ from cohortix.operators.scaling import attach_row
 from cohortix.operators.scoring import rule_scores
 from cohortix.plans.travel import (
     AS_OF,
+    COHORT_TRIPS_SQL,
+    LIFETIME_SPEND_SQL,
     MORE_THAN,
     STUDY_START,
+    USER_DEMOGRAPHICS_SQL,
     enriched_sessions,
     lifetime_spend,
     load_travel_tables,
@@ -161,3 +164,25 @@ def perk_score_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def perk_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assigned perk counts and shares."""
     return perk_distribution(assign_perks(perk_scores(load_travel_tables(spark, data_dir))))
+
+
+# DuckDB SQL stating the scores: rule weights in tenths, means rounded half up to hundredths.
+RULE_SCORES_SQL = f"""
+WITH {COHORT_TRIPS_SQL},
+r AS (SELECT e.user_id,
+             5 * coalesce(rooms >= 2, false)::INT + 3 * coalesce(d.has_children, false)::INT
+               + 2 * coalesce(d.age >= 56, false)::INT AS meals,
+             7 * coalesce(checked_bags >= 2, false)::INT + 3 * coalesce(km > 1000, false)::INT AS bag,
+             5 * coalesce(cancellation, false)::INT + 5 * coalesce(flight_booked AND hotel_booked, false)::INT AS fee,
+             5 * coalesce(nights < 2, false)::INT + 5 * coalesce(flight_booked AND hotel_booked, false)::INT AS night,
+             5 * coalesce(l.above_1000, false)::INT + 5 * coalesce(flight_discount OR hotel_discount, false)::INT AS discount
+      FROM e LEFT JOIN ({USER_DEMOGRAPHICS_SQL}) d ON d.user_id = e.user_id
+      LEFT JOIN ({LIFETIME_SPEND_SQL}) l ON l.user_id = e.user_id)
+SELECT user_id,
+       (20 * sum(meals) + count(*)) // (2 * count(*)) / 100 AS score_free_hotel_meals,
+       (20 * sum(bag) + count(*)) // (2 * count(*)) / 100 AS score_free_checked_bag,
+       (20 * sum(fee) + count(*)) // (2 * count(*)) / 100 AS score_no_cancellation_fee,
+       (20 * sum(night) + count(*)) // (2 * count(*)) / 100 AS score_1_night_free_with_flight,
+       (20 * sum(discount) + count(*)) // (2 * count(*)) / 100 AS score_exclusive_discount
+FROM r GROUP BY user_id
+"""

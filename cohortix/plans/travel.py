@@ -576,12 +576,16 @@ SELECT user_id,
 FROM users
 """
 
-TRIP_DISTANCE_SQL = """
+_HALF_CHORD_SQL = """
+pow(sin(radians(f.destination_airport_lat - u.home_airport_lat) / 2), 2)
++ cos(radians(u.home_airport_lat)) * cos(radians(f.destination_airport_lat))
+  * pow(sin(radians(f.destination_airport_lon - u.home_airport_lon) / 2), 2)
+"""
+
+TRIP_DISTANCE_SQL = f"""
 WITH p AS (SELECT DISTINCT s.trip_id, s.user_id FROM sessions s JOIN flights f ON f.trip_id = s.trip_id),
 h AS (SELECT p.trip_id, p.user_id,
-             pow(sin(radians(f.destination_airport_lat - u.home_airport_lat) / 2), 2)
-             + cos(radians(u.home_airport_lat)) * cos(radians(f.destination_airport_lat))
-               * pow(sin(radians(f.destination_airport_lon - u.home_airport_lon) / 2), 2) AS a
+             {_HALF_CHORD_SQL} AS a
       FROM p JOIN flights f ON f.trip_id = p.trip_id LEFT JOIN users u ON u.user_id = p.user_id)
 SELECT trip_id, user_id, 2 * 6371 * asin(sqrt(CASE WHEN a > 1 THEN 1 ELSE a END)) AS distance_km FROM h
 """
@@ -642,6 +646,72 @@ SELECT user_id, count(trip_id) AS num_trips, count(*) AS num_sessions, avg((us %
 FROM x GROUP BY user_id
 """
 
+SESSION_FLAGS_SQL = f"""
+WITH {_COHORT_SQL},
+x AS (SELECT *, epoch_us(session_end) - epoch_us(session_start) AS us FROM k)
+SELECT session_id, flight_booked IS TRUE AND hotel_booked IS TRUE AS booked_both,
+       flight_booked IS TRUE OR hotel_booked IS TRUE AS booked_any, cancellation IS TRUE AS cancelled,
+       flight_discount IS TRUE OR hotel_discount IS TRUE AS any_discount,
+       us / 1e6 AS duration_seconds, (us % 60000000) / 1e6 AS seconds_field
+FROM x
+"""
+
+# Cohort sessions with their trip and its distance.
+COHORT_TRIPS_SQL = f"""
+{_COHORT_SQL},
+g AS (SELECT k.*, h.nights, h.rooms, h.hotel_per_room_usd, f.base_fare_usd, f.checked_bags, {_HALF_CHORD_SQL} AS a
+      FROM k LEFT JOIN users u ON u.user_id = k.user_id
+      LEFT JOIN hotels h ON h.trip_id = k.trip_id LEFT JOIN flights f ON f.trip_id = k.trip_id),
+e AS (SELECT * EXCLUDE (a), 2 * 6371 * asin(sqrt(CASE WHEN a > 1 THEN 1 ELSE a END)) AS km FROM g)
+"""
+
+USER_DISCOUNT_METRICS_SQL = f"""
+WITH {COHORT_TRIPS_SQL},
+x AS (SELECT *, CAST(flight_discount_amount * 100 AS BIGINT) AS flight_cents,
+             CAST(hotel_discount_amount * 100 AS BIGINT) AS hotel_cents FROM e)
+SELECT user_id,
+       count_if(flight_discount IS TRUE) / count(*) AS discount_flight_proportion,
+       (2 * sum(flight_cents) + count(flight_cents)) // nullif(2 * count(flight_cents), 0) / 100 AS average_flight_discount,
+       CAST(sum(flight_discount_amount * base_fare_usd) AS DOUBLE) / nullif(sum(km), 0) AS ads,
+       count_if(hotel_discount IS TRUE) / count(*) AS discount_hotel_proportion,
+       (2 * sum(hotel_cents) + count(hotel_cents)) // nullif(2 * count(hotel_cents), 0) / 100 AS average_hotel_discount,
+       CASE WHEN sum(nights) > 0
+            THEN CAST(sum(hotel_per_room_usd * rooms * hotel_discount_amount) AS DOUBLE) / sum(nights) END AS ads_night
+FROM x GROUP BY user_id
+"""
+
+USER_TRAVEL_METRICS_SQL = f"""
+WITH {COHORT_TRIPS_SQL}
+SELECT user_id, sum(km) / count(*) AS avg_distance_traveled, sum(nights) / count(*) AS avg_night,
+       sum(rooms) / count(*) AS avg_rooms, sum(checked_bags) / count(*) AS avg_bags,
+       avg(CAST(base_fare_usd + hotel_per_room_usd * rooms AS DOUBLE)) AS avg_amount_spent
+FROM e GROUP BY user_id
+"""
+
+
+def _features_sql(intensity: str) -> str:
+    """The feature rows, with the formula of the session intensity index."""
+    scaled = lambda c: f"({c} - min({c}) OVER ()) / nullif(max({c}) OVER () - min({c}) OVER (), 0)"
+    return f"""
+WITH {_COHORT_SQL},
+t AS (SELECT user_id, avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS avg_total FROM k GROUP BY user_id),
+m AS (SELECT * FROM ({USER_BOOKING_METRICS_SQL}) JOIN ({USER_DISCOUNT_METRICS_SQL}) USING (user_id)
+      JOIN ({USER_TRAVEL_METRICS_SQL}) USING (user_id) JOIN t USING (user_id))
+SELECT m.user_id, num_trips, num_sessions, d.age, d.gender, d.married, d.has_children,
+       {intensity} AS session_intencity_index,
+       discount_flight_proportion * average_flight_discount * {scaled("ads")} AS bargain_hunter_index,
+       discount_hotel_proportion * average_hotel_discount * {scaled("ads_night")} AS hotel_hunter_index,
+       {scaled("booking_rate")} AS booking_scaled, {scaled("cancellation_rate")} AS cancellation_rate_scaled,
+       {scaled("avg_distance_traveled")} AS avg_distance_traveled_scaled, {scaled("avg_night")} AS avg_night_scaled,
+       {scaled("avg_rooms")} AS avg_rooms_scaled, {scaled("avg_bags")} AS avg_bags_scaled,
+       {scaled("avg_amount_spent")} AS avg_amount_spent_scaled
+FROM m LEFT JOIN ({USER_DEMOGRAPHICS_SQL}) d ON d.user_id = m.user_id
+"""
+
+
+USER_FEATURES_SQL = _features_sql("(num_sessions // max(num_sessions) OVER ()) * (avg_session / nullif(max(avg_session) OVER (), 0))")
+USER_FEATURES_CORRECTED_SQL = _features_sql("(num_sessions / max(num_sessions) OVER ()) * (avg_total / nullif(max(avg_total) OVER (), 0))")
+
 SESSION_HOURLY_ACTIVITY_SQL = f"""
 WITH s AS ({_WINDOW_SQL}),
 b AS (SELECT *, (flight_booked IS TRUE OR hotel_booked IS TRUE) AND NOT (cancellation IS TRUE) AS booked FROM s)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortix.plans import experiments, funnel, rides, travel
+from cohortix.plans import experiments, funnel, perks, rides, travel
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -27,6 +27,12 @@ CASES = {
     "cohort_summary": (travel.cohort_summary_job, travel.COHORT_SUMMARY_SQL),
     "signup_retention": (travel.signup_retention_job, travel.SIGNUP_RETENTION_SQL),
     "user_booking_metrics": (travel.user_booking_metrics_job, travel.USER_BOOKING_METRICS_SQL),
+    "session_flags": (travel.session_flags_job, travel.SESSION_FLAGS_SQL),
+    "user_discount_metrics": (travel.user_discount_metrics_job, travel.USER_DISCOUNT_METRICS_SQL),
+    "user_travel_metrics": (travel.user_travel_metrics_job, travel.USER_TRAVEL_METRICS_SQL),
+    "user_features": (travel.user_features_job, travel.USER_FEATURES_SQL),
+    "user_features_corrected": (travel.user_features_corrected_job, travel.USER_FEATURES_CORRECTED_SQL),
+    "rule_scores": (perks.rule_scores_job, perks.RULE_SCORES_SQL),
     "user_demographics": (travel.user_demographics_job, travel.USER_DEMOGRAPHICS_SQL),
     "trip_distance": (travel.trip_distance_job, travel.TRIP_DISTANCE_SQL),
     "lifetime_spend": (travel.lifetime_spend_job, travel.LIFETIME_SPEND_SQL),
