@@ -5,7 +5,8 @@ leaves: random hyperplanes split the vectors into sets of bounded size in
 which near vectors often meet, and several such splits are searched exactly.
 NN-descent then improves it: the neighbours of a node, forwards and
 backwards, are likely neighbours of each other, so Spark joins bring their
-vectors together and keep the best links. A query walks the graph greedily: it
+vectors together and keep the best links. Each pass follows links that no pass
+has followed before, and passes go on until almost none are left. A query walks the graph greedily: it
 expands the best nodes found so far until its best ``BEAM`` (at least ``k``) have all been expanded.
 
 Links, too, go by the largest inner product, so vectors need not have the same
@@ -33,11 +34,11 @@ from cohortix.sources.workspace import materialize
 LINKS = 32
 LEAF = 4096
 SPLITS = 12
-DESCENTS = 1
 JOINED = 12
+SETTLED = 0.001
 BEAM = 40
-GROUP = 2048
-GRAPH = "id long, near array<long>, scores array<double>"
+GROUP = 1024
+GRAPH = "id long, near array<long>, scores array<double>, fresh array<boolean>"
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -48,28 +49,28 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _lists(owner: np.ndarray, near: np.ndarray, scores: np.ndarray, most: int, extra: dict | None = None) -> pa.Table:
-    """The best distinct neighbours of each owner, best first."""
-    order = np.lexsort((near, owner))
-    owner, near, scores = owner[order], near[order], scores[order]
+def _lists(owner: np.ndarray, near: np.ndarray, scores: np.ndarray, fresh: np.ndarray | None = None) -> pa.Table:
+    """The best distinct neighbours of each owner, best first; a link followed before is no longer fresh."""
+    fresh = np.ones(len(owner), bool) if fresh is None else fresh
+    order = np.lexsort((fresh, near, owner))
+    owner, near, scores, fresh = owner[order], near[order], scores[order], fresh[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (near[1:] != near[:-1])
-    owner, near, scores = owner[new], near[new], scores[new]
+    owner, near, scores, fresh = owner[new], near[new], scores[new], fresh[new]
     order = np.lexsort((near, -scores, owner))
-    owner, near, scores = owner[order], near[order], scores[order]
-    starts = np.flatnonzero(np.diff(owner, prepend=-1) != 0) if len(owner) else np.zeros(0, np.int64)
-    if len(owner):
-        starts[0] = 0
+    owner, near, scores, fresh = owner[order], near[order], scores[order], fresh[order]
+    starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, np.int64)
     rank = np.arange(len(owner)) - np.repeat(starts, np.diff(np.append(starts, len(owner))))
-    kept = rank < most
+    kept = rank < LINKS
     ids, bounds = owner[starts], np.append(np.searchsorted(np.flatnonzero(kept), starts), kept.sum()).astype(np.int32)
-    return pa.table({"id": ids, "near": pa.ListArray.from_arrays(bounds, pa.array(near[kept])), "scores": pa.ListArray.from_arrays(bounds, pa.array(scores[kept]))})
+    lists = {name: pa.ListArray.from_arrays(bounds, pa.array(values[kept])) for name, values in (("near", near), ("scores", scores), ("fresh", fresh))}
+    return pa.table({"id": ids} | lists)
 
 
-def _flat_lists(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    near = rows["near"].combine_chunks()
+def _flat_lists(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    near, scores, fresh = (rows[name].combine_chunks() for name in ("near", "scores", "fresh"))
     owner = np.repeat(rows["id"].to_numpy(), pc.list_value_length(near).to_numpy())
-    return owner, pc.list_flatten(near).to_numpy(), pc.list_flatten(rows["scores"].combine_chunks()).to_numpy()
+    return owner, pc.list_flatten(near).to_numpy(), pc.list_flatten(scores).to_numpy(), pc.list_flatten(fresh).to_numpy(zero_copy_only=False)
 
 
 def usable_vectors(df: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def usable_vectors(df: DataFrame) -> DataFrame:
 
 def _merged(lists: DataFrame, groups: int) -> DataFrame:
     def merge(rows: pa.Table) -> pa.Table:
-        return _lists(*_flat_lists(rows), LINKS)
+        return _lists(*_flat_lists(rows))
 
     return lists.select("*", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("part")).groupBy("part").applyInArrow(merge, GRAPH)
 
@@ -108,7 +109,7 @@ def build_graph(vectors: DataFrame, seed: int = 11) -> DataFrame:
         ids, scores = rows["id"].to_numpy(), products(matrix(rows["embedding"]))
         most = min(LINKS, len(ids) - 1)
         best = np.argpartition(-scores, most - 1, axis=1)[:, :most] if most > 0 else np.zeros((len(ids), 0), np.int64)
-        return _lists(np.repeat(ids, most), ids[best].reshape(-1), np.take_along_axis(scores, best, 1).astype(np.float64).reshape(-1), LINKS)
+        return _lists(np.repeat(ids, most), ids[best].reshape(-1), np.take_along_axis(scores, best, 1).astype(np.float64).reshape(-1))
 
     split = vectors.select("*", F.posexplode(F.arrow_udf(codes, ArrayType(IntegerType()))("embedding")).alias("split", "leaf"))
     sizes = materialize(split.groupBy("split", "leaf").agg(F.count(F.lit(1)).alias("size")), "leaf-sizes")
@@ -116,31 +117,45 @@ def build_graph(vectors: DataFrame, seed: int = 11) -> DataFrame:
     graph = materialize(_merged(parted.select("id", "embedding", "split", "leaf", "part").groupBy("split", "leaf", "part").applyInArrow(search_leaf, GRAPH), groups), "graph")
 
     def join_neighbours(rows: pa.Table) -> pa.Table:
-        """Links the neighbours of each node to each other."""
+        """Links the neighbours of each node to each other where that betters their lists."""
         rows = rows.sort_by("node")
         node, ids, x = rows["node"].to_numpy(), rows["id"].to_numpy(), matrix(rows["embedding"])
-        bounds = np.append(np.flatnonzero(np.diff(node, prepend=-1)), len(node))
+        fresh, worst = rows["fresh"].to_numpy(zero_copy_only=False).astype(bool), rows["worst"].to_numpy()
+        worst = np.where(np.isfinite(worst), worst + 1e-12 * np.abs(worst), worst)  # equal scores may differ by rounding
+        bounds = np.append(np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])), len(node))
         owner, near, found = [], [], []
         for a, b in zip(bounds[:-1], bounds[1:]):
-            if b - a < 2:
-                continue
-            scores = products(x[a:b])
-            best = np.argsort(-scores, axis=1)[:, : min(6, b - a - 1)]
-            owner.append(np.repeat(ids[a:b], best.shape[1]))
-            near.append(ids[a:b][best].reshape(-1))
-            found.append(np.take_along_axis(scores, best, 1).reshape(-1))
-        if not owner:
-            return _lists(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), LINKS)
-        return _lists(np.concatenate(owner), np.concatenate(near), np.concatenate(found).astype(np.float64), LINKS)
-
-    for _ in range(DESCENTS):
-        forward = graph.select("id", F.posexplode("near").alias("rank", "other")).where(F.col("rank") < JOINED).select("id", "other", "rank")
-        back = Window.partitionBy("other").orderBy("rank", "id")
-        backward = graph.select("id", F.posexplode("near").alias("rank", "other")).withColumn("n", F.row_number().over(back)).where(F.col("n") <= JOINED)
-        links = forward.select(F.col("id").alias("node"), F.col("other").alias("id")).union(backward.select(F.col("other").alias("node"), "id")).distinct()
-        met = links.join(vectors, "id").select("node", "id", "embedding", F.pmod(F.xxhash64("node"), F.lit(groups)).alias("part"))
+            scores = x[a:b] @ x[a:b].T
+            better = (scores > worst[a:b, None]) & (fresh[a:b, None] | fresh[a:b])
+            np.fill_diagonal(better, False)
+            one, other = np.nonzero(better)
+            owner.append(ids[a:b][one])
+            near.append(ids[a:b][other])
+            found.append(scores[one, other])
+        return _lists(np.concatenate(owner), np.concatenate(near), np.concatenate(found))
+
+    def unfollowed(graph: DataFrame) -> float:
+        """The share of links that no pass has followed."""
+        fresh, links = graph.agg(F.sum(F.size(F.filter("fresh", lambda x: x))), F.sum(F.size("near"))).first()
+        return fresh / links if links else 0.0
+
+    while unfollowed(graph) > SETTLED:
+        links = graph.select("id", F.posexplode(F.arrays_zip("near", "fresh")).alias("rank", "link")).select("id", "rank", "link.near", "link.fresh")
+        turn = F.row_number().over(Window.partitionBy("id", "fresh").orderBy("rank"))
+        followed = materialize(links.withColumn("turn", turn).where(~F.col("fresh") | (F.col("turn") <= JOINED)).drop("turn"), "links")
+        back = Window.partitionBy("near", "fresh").orderBy("rank", "id")
+        backward = followed.withColumn("n", F.row_number().over(back)).where(F.col("n") <= JOINED)
+        both = followed.select(F.col("id").alias("node"), F.col("near").alias("id"), "fresh").union(backward.select(F.col("near").alias("node"), "id", "fresh"))
+        members = both.groupBy("node", "id").agg(F.max("fresh").alias("fresh"))
+        active = members.where("fresh").select("node").distinct()
+        worst = F.when(F.size("scores") < LINKS, float("-inf")).otherwise(F.element_at("scores", -1)).alias("worst")
+        known = vectors.join(graph.select("id", worst), "id")
+        met = members.join(active, "node").join(known, "id").select("node", "id", "embedding", "fresh", "worst", F.pmod(F.xxhash64("node"), F.lit(groups)).alias("part"))
         better = met.groupBy("part").applyInArrow(join_neighbours, GRAPH)
-        graph = materialize(_merged(graph.union(better), groups), "graph")
+        done = followed.groupBy("id").agg(F.collect_list("near").alias("done"))
+        still = F.transform(F.arrays_zip("near", "fresh"), lambda x: x["fresh"] & ~F.array_contains("done", x["near"]))
+        old = graph.join(done, "id", "left").select("id", "near", "scores", F.when(F.col("done").isNull(), F.col("fresh")).otherwise(still).alias("fresh"))
+        graph = materialize(_merged(old.union(better), groups), "graph")
     return graph
 
 

@@ -41,6 +41,22 @@ def test_neighbours_match_all_pairs(spark):
     assert got[got.query_id == 20].vec_id.tolist()[:20] == best_copies(exact)
 
 
+def test_graph_links_a_cluster_larger_than_a_leaf(spark, monkeypatch):
+    """Near vectors that rarely share a leaf are found by following links until the graph settles."""
+    monkeypatch.setattr(neighbours, "LEAF", 64)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(6000, 24))
+    vectors[:2000] = rng.normal(size=24) + 0.05 * vectors[:2000]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = neighbours.build_graph(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, embedding array<double>"))
+    near = {r.id: r.near[:20] for r in graph.collect()}
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    best = np.argsort(-exact, axis=1)[:, :20]
+    recall = np.array([len(set(near[i]) & set(best[i])) / 20 for i in range(6000)])
+    assert recall[:2000].mean() > 0.9 and recall[2000:].mean() > 0.9, (recall[:2000].mean(), recall[2000:].mean())
+
+
 def best_copies(exact: np.ndarray) -> list[int]:
     """The nearest to vector 20, ties to the smaller id."""
     return np.lexsort((np.arange(len(exact)), -exact[20]))[:20].tolist()
