@@ -2,14 +2,16 @@
 
 Each document is measured (symbols per word, repeated lines, repeated word
 windows, word length). A rule rejects documents whose measure lies above a
-cutoff. Cutoffs are chosen per stratum (language) from labelled documents:
-a cutoff is allowed only if an exact binomial test shows, at the stated
-confidence, that it rejects at most the stated share of good documents.
-Strata and rules share the error probability equally (Bonferroni), and
-within one rule cutoffs are tested from the loosest inwards until the first
-failure, which needs no further correction. Of the allowed cutoffs, the one
-that rejects most bad documents, less the good ones, is used. A stratum with
-too few labels to prove anything rejects nothing by these rules.
+cutoff. Cutoffs are chosen per stratum (language), for all rules together: they
+are allowed only if an exact binomial test shows, at the stated confidence,
+that the rules jointly reject at most the stated share of good documents.
+Strata share the error probability equally (Bonferroni). Within a stratum,
+joint cutoffs are tested in one sequence, from the loosest inwards until the first
+failure, which needs no further correction, since the sequence is laid
+without a look at the good labels: it first lowers the cutoffs that catch most bad
+documents for each unlabelled one. Of the allowed steps, the one that rejects most bad
+documents, less the good ones, is used. A stratum with too few labels to prove
+anything rejects nothing by these rules.
 
 Defined cases: a NULL text counts as empty; a NULL stratum as the empty
 string; documents labelled more than once count as bad if any label says so;
@@ -132,6 +134,28 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float)
     return best
 
 
+def cutoff_sequence(bad: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+    """Joint cutoffs (one column for each rule) from the loosest inwards; each step lowers one of them.
+
+    ``bad`` and ``unlabelled`` count documents per rule and level. The cutoffs that catch most bad
+    documents for each unlabelled one come first; a level counts a little too, so that the order is
+    defined without unlabelled documents.
+    """
+    moves = []
+    for rule in range(len(bad)):
+        caught, cost = (np.append(np.cumsum(x[rule][::-1])[::-1][1:], 0.0) for x in (bad, unlabelled + 1 / bad.shape[1]))
+        cutoff, slope = bad.shape[1] - 1, np.inf
+        while cutoff and caught[0] > caught[cutoff]:
+            rates = (caught[:cutoff] - caught[cutoff]) / (cost[:cutoff] - cost[cutoff])
+            target, slope = int(np.argmax(rates)), min(slope, float(rates.max()))
+            moves += [(-slope, rule, -c) for c in range(cutoff - 1, target - 1, -1) if bad[rule, c + 1]]
+            cutoff = target
+    steps = np.full((len(moves), len(bad)), bad.shape[1] - 1)
+    for i, (_, rule, cutoff) in enumerate(sorted(moves)):
+        steps[i:, rule] = -cutoff
+    return steps
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
     """Cutoffs per stratum: ``stratum`` and a map from rule to cutoff.
 
@@ -140,24 +164,35 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: float =
     """
     truth = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     levels = rule_levels(F.col("measures"))
-    counts = materialize(
-        measured.where(~base_failed(F.col("measures")))
-        .join(truth, "doc_id")
-        .select("stratum", "quality", F.explode(F.create_map(*[x for name, level in levels.items() for x in (F.lit(name), level)])).alias("rule", "level"))
-        .groupBy("stratum", "rule", "level")
-        .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")),
-        "rule-levels",
-    )
-    tests = max(1, counts.select("stratum", "rule").distinct().count())
-    n_rules = len(levels)
+    rules = list(levels)
+    passed = measured.where(~base_failed(F.col("measures"))).join(truth, "doc_id", "left")
+    leveled = materialize(passed.select("stratum", "quality", F.array(*levels.values()).alias("levels")), "rule-levels")
+    good, bad = F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")
+    counts = leveled.select("stratum", "quality", F.posexplode("levels").alias("rule", "level")).groupBy("stratum", "rule", "level")
+
+    def lay(rows: pd.DataFrame) -> pd.DataFrame:
+        """The joint cutoffs to test, and for each rule and level how early they reject it (0: never)."""
+        known = np.zeros((2, len(rules), LEVELS + 1))
+        known[:, rows["rule"], rows["level"]] = rows[["bad", "unlabelled"]].to_numpy().T
+        steps = cutoff_sequence(*known)
+        early = (np.arange(LEVELS + 1) > steps[:, :, None]).sum(axis=0)
+        return pd.DataFrame({"stratum": rows["stratum"][:1], "steps": [steps.tolist()], "early": [early.tolist()]})
+
+    marginal = counts.agg(bad, F.count_if(F.col("quality").isNull()).alias("unlabelled"))
+    laid = materialize(marginal.groupBy("stratum").applyInPandas(lay, "stratum string, steps array<array<int>>, early array<array<int>>"), "rule-steps")
+    rejected = F.greatest(*[F.col("early")[i][F.col("levels")[i]] for i in range(len(rules))]).alias("early")
+    labelled = leveled.where("quality is not null").join(laid.select("stratum", "early"), "stratum").select("stratum", "quality", rejected)
+    tally = materialize(labelled.groupBy("stratum", "early").agg(good, bad), "rule-tally")
+    tests = max(1, tally.select("stratum").distinct().count())
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        good, bad = (np.bincount(rows["level"], weights=rows[c], minlength=LEVELS + 1) for c in ("good", "bad"))
-        cutoff = choose_cutoff(good, bad, false_rejection / n_rules, error / tests)
-        return pd.DataFrame({"stratum": rows["stratum"][:1], "rule": rows["rule"][:1], "cutoff": [cutoff]}).dropna()
+        steps = rows["steps"].iloc[0]
+        good, bad = (np.bincount(rows["early"], weights=rows[c], minlength=len(steps) + 1) for c in ("good", "bad"))
+        kept = choose_cutoff(good, bad, false_rejection, error / tests)
+        cutoffs = [] if kept is None else [dict(zip(rules, map(int, steps[len(steps) - kept - 1])))]
+        return pd.DataFrame({"stratum": rows["stratum"][: len(cutoffs)], "cutoffs": pd.Series(cutoffs, dtype=object)})
 
-    chosen = counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff int")
-    return materialize(chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "rule-cutoffs")
+    return materialize(tally.join(laid.select("stratum", "steps"), "stratum").groupBy("stratum").applyInPandas(choose, "stratum string, cutoffs map<string, int>"), "rule-cutoffs")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -69,6 +69,16 @@ def test_rules_keep_columns_and_good_documents(spark, docs):
     assert {10, 13} <= {r.doc_id for r in kept.collect()} and not {17, 18, 22} & {r.doc_id for r in kept.collect()}
 
 
+def test_few_labels_prove_joint_cutoffs(spark):
+    """300 good labels suffice to reject two kinds of bad documents; the texts are made up."""
+    plain, symbols, long = "word " * 3, "## $$ ", "incomprehensibilities "
+    texts = [" ".join(f"{plain}{i}x{j}" for j in range(12)) for i in range(600)]
+    texts += [" ".join(f"{symbols}{i}x{j}" for j in range(12)) for i in range(20)] + [" ".join(f"{long}{i}incomprehensibility{j}" for j in range(12)) for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "de") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 600)) for i in [*range(300), *range(600, 610), *range(620, 630)]], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs, labels).collect()} == set(range(600))
+
+
 def _fingerprint(text: str) -> int:
     found = WORD.findall("".join(c.lower() if c.isascii() else c for c in text))
     shingles = [" ".join(found[i : i + 3]) for i in range(len(found) - 2)] or [" ".join(found)] * bool(found)
