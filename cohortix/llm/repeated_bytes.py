@@ -8,6 +8,10 @@ A shard sorts the suffixes of its distinct segments (see ``suffix_sort``). In
 that order, equal strings are neighbours with a common prefix of ``LENGTH`` bytes or more,
 and the smallest id in such a run tells who had the string first.
 
+A minimiser whose distinct segments would fill a shard, such as a template line in
+ever new surroundings, is dealt out further: each of its strings goes to the shard named by a
+hash of the whole string, where equal ones meet without sorting.
+
 Documents and shards meet through blocks (see ``blocks``). A segment that very
 many documents share is sent once for each block and sorted once.
 
@@ -18,6 +22,8 @@ no longer valid UTF-8 is returned as bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +38,7 @@ from cohortix.llm.suffix_sort import sort_suffixes
 LENGTH = 50
 GRAM = 16
 MOST_WINDOWS = 64
+SHARD_BYTES = 64 << 20
 SLICE = 1 << 16  # keeps the working arrays in the processor's cache
 
 
@@ -85,11 +92,34 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((words.mix(keys) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _segment_keys(docs: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each segment's first byte, number of strings, minimiser, content hash and document id."""
+def _names(low: np.ndarray, buckets: int) -> np.ndarray:
+    """Minimisers as their bucket and lower half, which is what messages hold of them."""
+    return (low & np.uint64(0xFFFFFFFF)) | (_bucket(low, buckets).astype(np.uint64) << np.uint64(32))
+
+
+def _segment_keys(docs: Block, alone: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Each segment's first byte, number of strings, minimiser, content hash, document id and whether it is a string on its own.
+
+    ``alone`` tells which minimisers have their segments cut into single strings.
+    """
     start, count, low = segments(docs.data, docs.offsets)
+    single = alone(low)
+    if single.any():
+        parts = np.where(single, count, 1)
+        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        start, count, low, single = np.repeat(start, parts) + nth, np.repeat(np.where(single, 1, count), parts), np.repeat(low, parts), np.repeat(single, parts)
     key = words.span_hashes(docs.data, start, start + count + LENGTH - 1)
-    return start, count, low, key, docs.ids[np.searchsorted(docs.offsets, start, "right") - 1]
+    return start, count, low, key, docs.ids[np.searchsorted(docs.offsets, start, "right") - 1], single
+
+
+def _large_minimisers(docs: Block, keys: np.ndarray, low: np.ndarray, start: np.ndarray, count: np.ndarray, least: float) -> np.ndarray:
+    """Bytes of the distinct segments of each minimiser in ``keys``, or 0 where they are below ``least``."""
+    sizes = np.zeros(len(keys), np.int64)
+    at = np.searchsorted(keys, low)
+    many = np.flatnonzero(np.bincount(at, count + LENGTH - 1, len(keys))[at] >= least) if len(keys) else at
+    _, one = np.unique(words.span_hashes(docs.data, start[many], start[many] + count[many] + LENGTH - 1), return_index=True)
+    np.add.at(sizes, at[many[one]], count[many[one]] + LENGTH - 1)
+    return np.where(sizes >= least, sizes, 0)
 
 
 def first_documents(text: np.ndarray, begin: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -127,7 +157,8 @@ def _answer(messages: pa.Table) -> pa.Table:
     own, _ = unpacked(messages["first"], np.int64)
     counts, _ = unpacked(messages["counts"], np.uint8)
     text, _ = unpacked(_expand(messages["text"]), np.uint8)
-    counts = counts.astype(np.int64)
+    single = counts == 0
+    counts = np.where(single, 1, counts.astype(np.int64))
     length = counts + LENGTH - 1
     begin = np.cumsum(length) - length
     _, one, which = np.unique(keys, return_index=True, return_inverse=True)
@@ -137,7 +168,8 @@ def _answer(messages: pa.Table) -> pa.Table:
     # Only segments whose minimiser has several distinct ones can share strings with others.
     eight = text[begin[one][:, None] + np.arange(LENGTH)]
     low = minimisers(eight.reshape(-1))[::LENGTH] if len(one) else np.zeros(0, np.uint64)
-    contested = np.flatnonzero(words.repeated(low))
+    several = np.flatnonzero(~single[one])
+    contested = several[words.repeated(low[several])]
     width = counts[one]
     earlier = np.repeat(first, width)
     bounds = np.concatenate([[0], np.cumsum(width)])
@@ -151,43 +183,64 @@ def _answer(messages: pa.Table) -> pa.Table:
     flags = (earlier[bounds[which[entry]] + at] < own[entry]).astype(np.uint64) << at.astype(np.uint64)
     flags = np.bitwise_or.reduceat(flags, np.cumsum(counts) - counts) if len(keys) else np.zeros(0, np.uint64)
     told = flags != 0
-    return by_bucket(messages["bucket"][0].as_py(), np.repeat(messages["sender"].to_numpy(), sizes)[told], {"keys": keys[told], "flags": flags[told]}, ("block", "bucket"))
+    bucket, senders = messages["bucket"][0].as_py(), np.repeat(messages["sender"].to_numpy(), sizes)
+    answers = by_bucket(bucket, senders[told], {"keys": keys[told], "flags": flags[told]}, ("block", "bucket"))
+    pairs = np.unique(np.stack([senders[single].astype(np.uint64), low[which[single]]]), axis=1)
+    cut = by_bucket(bucket, pairs[0].astype(np.int64), {"cut": pairs[1]}, ("block", "bucket"))
+    return pa.concat_tables([answers, cut], promote_options="default")
 
 
-def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the ``bytes`` that are left, ``n_bytes`` before, ``n_removed`` and ``n_spans`` removed."""
+def remove_repeated_bytes(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``doc_id``, the ``bytes`` that are left, ``n_bytes`` before, ``n_removed`` and ``n_spans`` removed.
+
+    No minimiser brings more than ``shard_bytes`` of distinct segments to one shard.
+    """
     blocks, n = document_blocks(docs)
+    least = shard_bytes / (2 * n)  # blocks below this add up to half the bound at most
 
     def ask_minimisers(rows: pa.Table) -> pa.Table:
         docs = open_block(rows)
-        keys = np.unique(segments(docs.data, docs.offsets)[2])
-        return by_bucket(docs.number, _bucket(keys, n), {"keys": keys.astype(np.uint32)})
+        start, count, low = segments(docs.data, docs.offsets)
+        keys, times = np.unique(low, return_counts=True)
+        sizes, often = np.zeros(len(keys), np.int64), times * (MOST_WINDOWS + LENGTH - 1) >= least
+        if often.any():
+            some = np.flatnonzero(np.isin(low, keys[often]))
+            sizes[often] = _large_minimisers(docs, keys[often], low[some], start[some], count[some], least)
+        bucket, large = _bucket(keys, n), sizes > 0
+        asked = by_bucket(docs.number, bucket, {"keys": keys.astype(np.uint32)})
+        sized = by_bucket(docs.number, bucket[large], {"large": keys[large].astype(np.uint32), "sizes": sizes[large]})
+        return pa.concat_tables([asked, sized], promote_options="default")
 
     def shared_minimisers(messages: pa.Table) -> pa.Table:
         keys, sizes = unpacked(messages["keys"], np.uint32)
         shared = words.repeated(keys)
         senders = np.repeat(messages["sender"].to_numpy(), sizes)
-        return by_bucket(messages["bucket"][0].as_py(), senders[shared], {"keys": keys[shared]}, ("block", "bucket"))
+        large, which = np.unique(unpacked(messages["large"], np.uint32)[0], return_inverse=True)
+        large = large[np.bincount(which, unpacked(messages["sizes"], np.int64)[0], len(large)) >= shard_bytes / 2]
+        cut = shared & np.isin(keys, large)
+        bucket = messages["bucket"][0].as_py()
+        answers = [by_bucket(bucket, senders[rows], {name: keys[rows]}, ("block", "bucket")) for name, rows in (("keys", shared), ("cut", cut))]
+        return pa.concat_tables(answers, promote_options="default")
 
     def ask_segments(rows: pa.Table, answers: pa.Table) -> pa.Table:
         docs = open_block(rows)
-        start, count, low, key, owner = _segment_keys(docs)
-        known, sizes = unpacked(answers["keys"], np.uint32)
-        known = known.astype(np.uint64) | (np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes) << np.uint64(32))
-        own = (low & np.uint64(0xFFFFFFFF)) | (_bucket(low, n).astype(np.uint64) << np.uint64(32))
-        shared = np.flatnonzero(np.isin(own, known) | words.repeated(low))
+        buckets = answers["bucket"].to_numpy().astype(np.uint64) << np.uint64(32)
+        known, cut = (values.astype(np.uint64) | np.repeat(buckets, sizes) for values, sizes in (unpacked(answers[c], np.uint32) for c in ("keys", "cut")))
+        start, count, low, key, owner, single = _segment_keys(docs, lambda low: np.isin(_names(low, n), cut) if len(cut) else np.zeros(len(low), bool))
+        shared = np.flatnonzero(np.isin(_names(low, n), known) | words.repeated(low))
         _, one = np.unique(key[shared], return_index=True)
         chosen = shared[one]
-        bucket = _bucket(low[chosen], n)
+        bucket = _bucket(np.where(single, key, low)[chosen], n)
         chosen = chosen[np.argsort(bucket, kind="stable")]
         bucket, length = np.sort(bucket), count[chosen] + LENGTH - 1
-        out = by_bucket(docs.number, bucket, {"keys": key[chosen], "first": owner[chosen], "counts": count[chosen].astype(np.uint8)})
+        out = by_bucket(docs.number, bucket, {"keys": key[chosen], "first": owner[chosen], "counts": np.where(single, 0, count)[chosen].astype(np.uint8)})
         ends = np.concatenate([[0], np.cumsum(length)])[np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))]
         return out.append_column("text", _squeeze(packed(take_spans(docs.data, start[chosen], length), ends)))
 
     def remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
         docs = open_block(rows)
-        start, count, _, key, owner = _segment_keys(docs)
+        cut = np.unique(unpacked(answers["cut"], np.uint64)[0])
+        start, count, _, key, owner, _ = _segment_keys(docs, lambda low: np.isin(low, cut))
         known, _ = unpacked(answers["keys"], np.uint64)
         flags, _ = unpacked(answers["flags"], np.uint64)
         order = np.argsort(known)
@@ -217,10 +270,10 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
             }
         )
 
-    asked = send(blocks, ask_minimisers, "bucket int, sender int, keys binary")
-    shared = asked.groupBy("bucket").applyInArrow(shared_minimisers, "block int, bucket int, keys binary")
+    asked = send(blocks, ask_minimisers, "bucket int, sender int, keys binary, large binary, sizes binary")
+    shared = asked.groupBy("bucket").applyInArrow(shared_minimisers, "block int, bucket int, keys binary, cut binary")
     sent = send_with(blocks, shared, ask_segments, "bucket int, sender int, keys binary, first binary, counts binary, text binary")
-    answered = sent.groupBy("bucket").applyInArrow(_answer, "block int, bucket int, keys binary, flags binary")
+    answered = sent.groupBy("bucket").applyInArrow(_answer, "block int, bucket int, keys binary, flags binary, cut binary")
     return send_with(blocks, answered, remove, "doc_id long, bytes binary, n_bytes long, n_removed long, n_spans long")
 
 

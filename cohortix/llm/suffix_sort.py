@@ -6,8 +6,8 @@ order of all others follows: going through the sorted suffixes upwards, each
 hands the suffix before it, if L, to the queue of that suffix's first
 character, and then the same downwards for type S. A queue receives its
 suffixes in sorted order, so together the queues are a priority queue. They work on
-whole arrays and move to temporary files beyond a set size, which lets a text
-be sorted whose suffixes do not fit in memory.
+whole arrays and move to temporary files beyond a set size. The text and the sorted
+suffixes stay in memory, so callers bound the size of a text.
 """
 
 from __future__ import annotations

@@ -135,10 +135,11 @@ def test_repeated_passages(docs, texts):
     assert repeated_passages.drop_repeated_passages(docs).schema.names == docs.columns
 
 
-def test_repeated_bytes(docs, texts):
+@pytest.mark.parametrize("shard_bytes", [repeated_bytes.SHARD_BYTES, 20_000, 1])
+def test_repeated_bytes(docs, texts, shard_bytes):
     data = {i: list(t.encode()) for i, t in texts.items()}
     gone = _without_repeats(data, 50)
-    for r in repeated_bytes.remove_repeated_bytes(docs).collect():
+    for r in repeated_bytes.remove_repeated_bytes(docs, shard_bytes).collect():
         g = gone[r.doc_id]
         assert bytes(r.bytes) == bytes(b for b, x in zip(data[r.doc_id], g) if not x)
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(g), sum(g), sum(x and not y for x, y in zip(g, [False, *g])))
