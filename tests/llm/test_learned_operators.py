@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
-from cohortix.llm import neighbours, quality_classifier
+from cohortix.llm import neighbours, quality_classifier, toxicity
 
 
 def test_classifier_on_held_out_labels(spark, sf_dir):
@@ -71,3 +71,30 @@ def test_pipeline(spark, small_dir):
         count = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == count
+
+
+def test_toxicity_on_held_out_labels(spark, sf_dir):
+    """The largest small table has some 80 toxic documents among the held-out labels."""
+    data_dir = sf_dir.replace("sf0.01", "sf0.1")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic is not null")
+    rows = toxicity.toxicity_scores_job(spark, data_dir).join(labels, "doc_id").where("held_out").toPandas()
+    toxic, clean = (rows.score[rows.toxic == t].to_numpy() for t in (1, 0))
+    assert (toxic[:, None] > clean).mean() > 0.95
+    assert (toxic >= 0.5).mean() > 0.75 and (clean >= 0.5).mean() < 0.01
+
+
+def test_toxicity_of_odd_texts(spark):
+    """Made-up texts: the marked word alone, in a pair, repeated, in a very long text, and none at all."""
+    texts = [f"some plain words {i} of no note" + (" GRUNK, he said" if i % 4 == 0 else " she said") for i in range(200)]
+    texts += [None, "", " \n", "grunk", "?!", "words " * 50_000 + "grunk"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(3, texts[3], "x"), (None, "grunk", "x")], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(3, None), (None, 1)], "doc_id long, toxic int")
+    weights = toxicity.learn(docs, labels)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.score(docs.text, weights).alias("score")).collect()}
+    assert all((scores[i] > 0.5) == (i % 4 == 0) for i in range(200))
+    assert scores[200] == scores[201] == scores[202] == scores[204] < 0.5
+    assert scores[205] > scores[200] and 0 < len(weights.features) < 40
+    for few in ([], [(1, 1), (2, 1)], [(1, None)]):
+        constant = toxicity.learn(docs, spark.createDataFrame(few, "doc_id long, toxic int"))
+        assert docs.select(toxicity.score(docs.text, constant).alias("s")).distinct().count() == 1
+    assert docs.limit(0).select(toxicity.score(docs.text, weights)).count() == 0
