@@ -3,7 +3,7 @@
 Finding text that documents share needs a hash of very many places in the
 corpus to meet its equals. One row for each would cost far more than the text
 itself. Here documents are grouped into blocks of bounded size by a hash of
-their ids; a block packs its hashes into one message for each bucket of the
+their ids and texts; a block packs its hashes into one message for each bucket of the
 hash space, the bucket answers each block, and the block reads its texts
 again together with the answers. All steps are one Spark query, so the
 shuffled texts are written once and read by every step, and a lost executor's
@@ -57,7 +57,7 @@ def document_blocks(docs: DataFrame, carry: Sequence[str] = (), block_bytes: int
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / block_bytes))
     carried = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.lit(None).cast("boolean")
-    placed = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("id"), text_bytes().alias("text"), carried.alias("carried"))
+    placed = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("id"), text_bytes().alias("text"), carried.alias("carried"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

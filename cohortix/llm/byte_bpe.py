@@ -24,7 +24,9 @@ from cohortix.llm.documents import read_table
 from cohortix.llm.encoders import little_endian, rank_encoding, token_bytes, vocabulary
 from cohortix.llm.pieces import cut_pieces
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
+SLICE_BYTES = 1 << 20
+SLICE_DOCS = 500
 
 
 def _squeeze(column: pa.Array) -> pa.Array:
@@ -36,15 +38,26 @@ def _expand(column: pa.ChunkedArray) -> pa.ChunkedArray:
 
 
 def _distinct_words(rows: pa.Table, buckets: int):
-    """A block's documents, its words, and its distinct words in the order in which it asks for them."""
+    """A block's documents, its words, and its distinct words in the order in which it asks for them.
+
+    Slices of the texts are reduced to their distinct words first, which bounds the working memory.
+    """
     docs = open_block(rows)
-    begin, end, first = cut_pieces(docs.data, docs.offsets)
-    keys, one, which = np.unique(words.span_hashes(docs.data, begin, end), return_index=True, return_inverse=True)
+    found, first, which, seen = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], 0
+    for i, _, data, offsets in words.slices(docs.data, docs.offsets, SLICE_BYTES):
+        begin, end, bounds = cut_pieces(data, offsets)
+        keys, one, inverse = np.unique(words.span_hashes(data, begin, end), return_index=True, return_inverse=True)
+        found.append((keys, begin[one] + docs.offsets[i], end[one] + docs.offsets[i]))
+        first.append(bounds[1:] + first[-1][-1])
+        which.append((inverse + seen).astype(np.int32))
+        seen += len(keys)
+    keys, begin, end = (np.concatenate(column) for column in zip(*found))
+    keys, one, merged = np.unique(keys, return_index=True, return_inverse=True)
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order))
-    return docs, first, begin[one][order], end[one][order], bucket[order], rank[which]
+    return docs, np.concatenate(first), begin[one][order], end[one][order], bucket[order], rank[merged][np.concatenate(which)]
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -87,10 +100,16 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
         answers = answers.sort_by("bucket")
         lengths, _ = unpacked(_expand(answers["lengths"]), np.uint32)
         ids, _ = unpacked(_expand(answers["ids"]), np.uint32)
-        lengths = lengths.astype(np.int64)
-        start = np.cumsum(lengths) - lengths
-        total = np.concatenate([[0], np.cumsum(lengths[word])])
-        return pa.table({"doc_id": docs.doc_id, "token_ids": packed(little_endian(take_spans(ids, start[word], lengths[word])), total[first])})
+        start = np.cumsum(lengths, dtype=np.int64) - lengths
+        tokens, sizes = [], []
+        for a in range(0, len(docs.ids), SLICE_DOCS):
+            bounds = first[a : a + SLICE_DOCS + 1]
+            asked = word[bounds[0] : bounds[-1]]
+            length = lengths[asked].astype(np.int64)
+            tokens.append(take_spans(ids, start[asked], length))
+            sizes.append(np.diff(np.concatenate([[0], np.cumsum(length)])[bounds - bounds[0]]))
+        total = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        return pa.table({"doc_id": docs.doc_id, "token_ids": packed(little_endian(np.concatenate(tokens)), total)})
 
     asked = send(blocks, ask, "bucket int, sender int, sizes binary, text binary")
     answered = asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, lengths binary, ids binary")

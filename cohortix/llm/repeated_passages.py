@@ -38,6 +38,8 @@ WINDOW = 13
 PERIOD = 7
 COVER = np.isin(np.arange(PERIOD), [0, 1, 3])
 ANCHOR = WINDOW - PERIOD + 1
+BLOCK_BYTES = 8 << 20
+CUT_BYTES = 1 << 20
 
 
 def _anchors(first: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +108,19 @@ def _earlier_windows(messages: pa.Table) -> pa.Table:
     return by_bucket(messages["bucket"][0].as_py(), senders[later], {"keys": keys[later]}, ("block", "bucket"))
 
 
+def _cut(data: np.ndarray, offsets: np.ndarray, begin: np.ndarray, first: np.ndarray, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that some texts keep, and where each text's begin; a removed word goes with the white space up to the next word."""
+    last = np.zeros(len(begin), bool)
+    last[first[1:][np.diff(first) > 0] - 1] = True
+    stop = np.append(begin[1:], len(data))[: len(begin)]
+    stop[last] = offsets[1:][np.diff(first) > 0]
+    change = np.zeros(len(data) + 1, np.int32)
+    change[begin[gone]] += 1
+    np.subtract.at(change, stop[gone], 1)
+    keep = np.cumsum(change[:-1], dtype=np.int32) == 0
+    return data[keep], np.concatenate([[0], np.cumsum(keep, dtype=np.int32)])[offsets]
+
+
 def _remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
     """Cuts the words of windows that an earlier document has out of each text."""
     docs = open_block(rows)
@@ -116,21 +131,18 @@ def _remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
     known, _ = unpacked(answers["keys"], np.uint64)
     gone = words.covered(starts[(first_of_equals(keys, owner) < owner) | np.isin(keys, known)], WINDOW, len(begin))
 
-    # A removed word goes with the white space up to the next word, so the rest keeps its own.
-    last = np.zeros(len(begin), bool)
-    last[first[1:][np.diff(first) > 0] - 1] = True
-    stop = np.append(begin[1:], len(data))
-    stop[last] = offsets[1:][np.diff(first) > 0]
-    change = np.zeros(len(data) + 1, np.int64)
-    change[begin[gone]] += 1
-    np.subtract.at(change, stop[gone], 1)
-    keep = np.cumsum(change[:-1]) == 0
-    size = np.concatenate([[0], np.cumsum(keep)])
+    text, sizes = [], []
+    for i, j, part, bounds in words.slices(data, offsets, CUT_BYTES):
+        a, b = first[i], first[j]
+        kept, ends = _cut(part, bounds, begin[a:b] - offsets[i], first[i : j + 1] - a, gone[a:b])
+        text.append(kept)
+        sizes.append(np.diff(ends))
+    size = np.concatenate([[0], np.cumsum(np.concatenate([*sizes, np.zeros(0, np.int64)]))])
     removed = np.concatenate([[0], np.cumsum(gone)])
     return pa.table(
         {
             "doc_id": docs.doc_id,
-            "text": packed(data[keep], size[offsets]).cast(pa.string()),
+            "text": packed(np.concatenate([*text, data[:0]]), size).cast(pa.string()),
             "n_words": pa.array(np.diff(first)),
             "n_removed": pa.array(removed[first[1:]] - removed[first[:-1]]),
             "carried": docs.carried,
@@ -140,7 +152,7 @@ def _remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
 
 def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the ``text`` that is left, ``n_words`` before, ``n_removed``, and ``carried``, a struct of other columns."""
-    blocks, n = document_blocks(docs, carry)
+    blocks, n = document_blocks(docs, carry, BLOCK_BYTES)
     anchors = send(blocks, _ask_anchors(n), "bucket int, sender int, keys binary")
     shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, "block int, bucket int, keys binary")
     windows = send_with(blocks, shared, _ask_windows(n), "bucket int, sender int, keys binary, first binary")

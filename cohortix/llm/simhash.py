@@ -126,20 +126,32 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``print`` (the fingerprint as a long) and ``component_id`` of every row."""
+    """``doc_id``, ``print`` (the fingerprint as a long), ``component_id`` and ``root``, one fingerprint of the group, of every row."""
     printed = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")), "fingerprints")
     distinct = materialize(printed.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = components(near_fingerprints(distinct))
     rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     first = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = materialize(rooted.join(first, "root").select("print", "component_id"), "components")
-    return printed.join(named, "print").select("doc_id", "print", "component_id")
+    named = materialize(rooted.join(first, "root").select("print", "component_id", "root"), "components")
+    return printed.join(named, "print").select("doc_id", "print", "component_id", "root")
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The documents with the smallest id of their group, with their columns unchanged."""
-    later = near_duplicates(docs, shingle).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group, that with the smallest id, with its columns unchanged.
+
+    Rows without an id, or with an id that others have too, are told apart by their texts; they follow all others of their group.
+    """
+    groups = materialize(near_duplicates(docs, shingle), "groups")
+    unclear = materialize(groups.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("id")), "unclear-ids")
+    later = groups.where("component_id < doc_id").select(F.col("doc_id").alias("id"))
+    if unclear.isEmpty():
+        return docs.join(later, docs["doc_id"] == later["id"], "left_anti")
+    same = docs["doc_id"].eqNullSafe(unclear["id"])
+    clear = docs.join(unclear, same, "left_anti").join(later, docs["doc_id"] == later["id"], "left_anti")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.join(unclear, same, "left_semi").select(row, fingerprint(F.col("text"), shingle).alias("print"))
+    named = rows.join(groups.select("print", "component_id", "root").distinct(), "print").where(F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+    return clear.union(named.groupBy("root").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ the same in every task and on every machine.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SLICE_BYTES = 1 << 18  # working arrays of this many words stay in the processor's cache
+LONG_SPAN = 128
 _STEP = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -88,7 +90,11 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; spans are in ascending order and may overlap."""
+    """A 64-bit hash of the bytes of each span; spans are in ascending order and may overlap.
+
+    Short spans take differences of one running polynomial. Long texts with certain regular patterns
+    are alike under any such polynomial, so spans of more than ``LONG_SPAN`` bytes are hashed one by one with BLAKE2.
+    """
     out = np.empty(len(begin), np.uint64)
     i = 0
     while i < len(begin):
@@ -99,7 +105,10 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
         np.cumsum((data[a:b].astype(np.uint64) + np.uint64(1)) * power[: b - a], out=total[1:])
         out[i:j] = (total[end[i:j] - a] - total[begin[i:j] - a]) * inverse[begin[i:j] - a]
         i = j
-    return mix(out + (end - begin).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    out = mix(out + (end - begin).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    for i in np.flatnonzero(end - begin > LONG_SPAN):
+        out[i] = int.from_bytes(hashlib.blake2b(data[begin[i] : end[i]], digest_size=8).digest(), "little")
+    return out
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -8,13 +8,15 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from cohortix.llm import byte_bpe, packing, quality_rules, repeated_bytes, repeated_passages, sharding, simhash, token_files
 from cohortix.llm.components import components
-from cohortix.llm.encoders import rank_encoding, vocabulary
+from cohortix.llm.encoders import json_encoder, rank_encoding, vocabulary
+from cohortix.llm.words import flat
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -162,6 +164,25 @@ def _library(name: str, texts: list[str]) -> list[list[int]]:
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("letters", [1024, 4096])
+def test_long_words_alike_under_polynomial_hashes(spark, letters):
+    """Made-up words on the Thue-Morse pattern and its complement, which any polynomial modulo 2**64 takes for equal."""
+    odd = [i.bit_count() % 2 for i in range(letters)]
+    one, two = ("".join(pair[b] for b in odd) for pair in ("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(12))
+    texts = [f"{one} {rest}", f"{two} {rest}", f"{one}\n{two}\n{rest}"]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.n_removed for r in repeated_passages.remove_repeated_passages(df).collect()} == {0: 0, 1: 0, 2: 13}
+    assert all(r.measures.n_dup_lines == 0 for r in quality_rules.measure_documents(df).collect())
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    for r in byte_bpe.encode_documents(df, ranks).collect():
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == rank_encoding(ranks).encode_ordinary(texts[r.doc_id])
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        data, offsets = flat(pa.array(texts))
+        ids, bounds = json_encoder(vocabulary(name))(data, offsets)
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == _library(name, texts)
+
+
 def test_token_files(spark, docs, texts, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "files"), vocabulary("byte_bpe_50k.json"), 2)
     got = {r.doc_id: r for r in token_files.read_token_files(spark, str(tmp_path / "files")).collect()}
@@ -226,7 +247,9 @@ def test_rows_without_or_with_the_same_id(spark):
     removed = sorted((r.doc_id is None, r.doc_id or 0, r.n_removed) for r in repeated_passages.remove_repeated_passages(df).collect())
     assert removed == [(False, 1, 0), (False, 1, 0), (False, 2, 20), (True, 0, 20), (True, 0, 20)]
     assert {r.component_id for r in simhash.near_duplicates(df).collect()} == {1}
-    assert simhash.keep_first_of_each_group(df).count() == 4
+    other = spark.createDataFrame([(2, "another text"), (None, "a third one"), (None, "a third one"), (3, passage + " end")], df.schema)
+    kept = simhash.keep_first_of_each_group(df.union(other)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept if r.doc_id != 3) == [(0, "a third one"), (1, passage), (2, "another text")]
     assert sharding.shard_documents(df, 2).count() == 5
 
 
