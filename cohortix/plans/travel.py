@@ -496,12 +496,16 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_booking_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, sessions, session seconds field, booking and cancellation rates per cohort user."""
+    """Trips, sessions, session seconds field, booking and cancellation rates per cohort user.
+
+    All users are reduced to one row before the cohort is chosen, so no session joins anything.
+    """
     sessions = load_travel_tables(spark, data_dir)["sessions"]
     used = [
         "session_id", "user_id", "trip_id", "session_start", "session_end", "flight_booked", "hotel_booked", "cancellation",
     ]
-    return booking_metrics(cohort(sessions.select(*used))).select(*BOOKING_COLUMNS)
+    visits = distinct_sessions(filter_since(sessions.select(*used))).where(F.col("user_id").isNotNull())
+    return booking_metrics(visits).where(F.col("num_sessions") > MORE_THAN).select(*BOOKING_COLUMNS)
 
 
 def user_discount_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

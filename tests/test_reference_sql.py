@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortix.plans import experiments, funnel, perks, rides, travel
+from cohortix.plans import bookings, experiment_checks, experiments, funnel, payments, perks, ride_load, riders, rides, travel
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -38,6 +38,14 @@ CASES = {
     "lifetime_spend": (travel.lifetime_spend_job, travel.LIFETIME_SPEND_SQL),
     "session_enrich": (travel.session_enrich_job, travel.SESSION_ENRICH_SQL),
     "cohort_sessions": (travel.cohort_sessions_job, travel.COHORT_SESSIONS_SQL),
+    "concurrent_rides": (ride_load.concurrent_rides_job, ride_load.CONCURRENT_RIDES_SQL),
+    "pickup_hotspots": (ride_load.pickup_hotspots_job, ride_load.PICKUP_HOTSPOTS_SQL),
+    "booking_paths": (bookings.booking_paths_job, bookings.BOOKING_PATHS_SQL),
+    "payment_reconciliation": (payments.payment_reconciliation_job, payments.PAYMENT_RECONCILIATION_SQL),
+    "time_to_first_ride": (riders.time_to_first_ride_job, riders.TIME_TO_FIRST_RIDE_SQL),
+    "review_terms": (riders.review_terms_job, riders.REVIEW_TERMS_SQL),
+    "ab_balance_check": (lambda spark, data_dir: experiment_checks.ab_balance_check_job(spark, data_dir).drop("p_value"), experiment_checks.AB_BALANCE_SQL),
+    "rider_revenue_cohorts": (payments.rider_revenue_cohorts_job, payments.RIDER_REVENUE_COHORTS_SQL),
 }
 
 
