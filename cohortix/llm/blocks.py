@@ -73,6 +73,7 @@ def document_blocks(docs: DataFrame, carry: Sequence[str] = (), block_bytes: int
                 [pa.array(block[starts]), packed(pc.fill_null(batch["id"], NO_ID).to_numpy(), bounds), packed(np.diff(offsets), bounds), pa.array(texts, pa.binary()), carried],
                 ["block", "ids", "sizes", "texts", "carried"],
             )
+        words.give_back_memory()
 
     schema = StructType().add("block", "integer").add("ids", "binary").add("sizes", "binary").add("texts", "binary").add("carried", ArrayType(placed.schema["carried"].dataType))
     return placed.mapInArrow(pack, schema), count
@@ -148,13 +149,21 @@ def first_of_equals(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 def send(blocks: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Runs ``step`` on every block of documents."""
-    return blocks.groupBy("block").applyInArrow(step, schema)
+
+    def run(docs: pa.Table) -> pa.Table:
+        out = step(docs)
+        words.give_back_memory()
+        return out
+
+    return blocks.groupBy("block").applyInArrow(run, schema)
 
 
 def send_with(blocks: DataFrame, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Runs ``step`` on every block together with the answers it got."""
 
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        return step(docs, replies)
+        out = step(docs, replies)
+        words.give_back_memory()
+        return out
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)

@@ -38,7 +38,7 @@ WINDOW = 13
 PERIOD = 7
 COVER = np.isin(np.arange(PERIOD), [0, 1, 3])
 ANCHOR = WINDOW - PERIOD + 1
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 CUT_BYTES = 1 << 20
 
 
