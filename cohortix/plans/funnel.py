@@ -433,3 +433,28 @@ RIDE_FUNNEL_SQL = (
         for step, name, users, rides in STAGES
     )
 )
+
+RIDE_JOURNEY_SQL = """
+WITH d AS (SELECT DISTINCT app_download_key, platform, CAST(download_ts AS DATE) AS download_dt FROM app_downloads),
+u AS (SELECT s.user_id, s.age_range, d.platform, d.download_dt FROM (SELECT DISTINCT * FROM signups) s LEFT JOIN d ON d.app_download_key = s.session_id)
+SELECT r.ride_id, r.user_id, u.platform, u.age_range, u.download_dt, r.accept_ts IS NOT NULL AS accepted, r.dropoff_ts IS NOT NULL AS completed,
+       r.cancel_ts IS NOT NULL AS cancelled, EXISTS (FROM ride_transactions t WHERE t.ride_id = r.ride_id AND t.charge_status = 'Approved') AS paid,
+       EXISTS (FROM reviews v WHERE v.ride_id = r.ride_id) AS reviewed
+FROM (SELECT DISTINCT * FROM ride_requests) r LEFT JOIN u ON u.user_id = r.user_id
+"""
+
+# Age is known from signup on, so age ranges compare with step 1.
+FUNNEL_BY_SEGMENT_SQL = f"""
+WITH f AS ({RIDE_FUNNEL_SQL}),
+s AS (SELECT 'platform' AS dimension, platform AS segment_value, funnel_step, funnel_name, sum(user_count) AS user_count, sum(ride_count) AS ride_count FROM f GROUP BY ALL
+      UNION ALL SELECT 'age_range', age_range, funnel_step, funnel_name, sum(user_count), sum(ride_count) FROM f GROUP BY ALL),
+p AS (SELECT a.*, b.user_count AS users_before, b.ride_count AS rides_before, c.user_count AS users_first, e.ride_count AS rides_first FROM s a
+      LEFT JOIN s b ON b.dimension = a.dimension AND b.segment_value IS NOT DISTINCT FROM a.segment_value AND b.funnel_step = a.funnel_step - 1
+      LEFT JOIN s c ON c.dimension = a.dimension AND c.segment_value IS NOT DISTINCT FROM a.segment_value
+                       AND c.funnel_step = if(a.dimension = 'platform', 0, 1) AND a.funnel_step >= c.funnel_step
+      LEFT JOIN s e ON e.dimension = a.dimension AND e.segment_value IS NOT DISTINCT FROM a.segment_value AND e.funnel_step = 2 AND a.funnel_step >= 2)
+SELECT dimension, segment_value, funnel_step, funnel_name, user_count, ride_count, user_count / nullif(users_before, 0) AS user_conv_prev,
+       user_count / nullif(users_first, 0) AS user_conv_first, 1 - user_count / nullif(users_before, 0) AS user_dropoff,
+       CASE WHEN funnel_step >= 3 THEN ride_count / nullif(rides_before, 0) END AS ride_conv_prev, ride_count / nullif(rides_first, 0) AS ride_conv_first
+FROM p
+"""

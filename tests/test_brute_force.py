@@ -178,7 +178,7 @@ def test_approximate_jobs_are_close(spark, sf_dir):
     keys = ["funnel_step", "platform", "age_range", "download_dt"]
     j = ef.merge(af, on=keys, suffixes=("", "_a"))
     assert len(j) == len(ef)
-    assert ((j["user_count_a"] - j["user_count"]).abs() <= 0.1 * j["user_count"] + 2).all()
+    assert ((j["user_count_a"] - j["user_count"]).abs() <= 0.05 * j["user_count"] + 0.5).all()
 
 
 def test_gender_value_counts_from_features(spark, sf_dir):

@@ -16,6 +16,8 @@ CASES = {
     "review_ratings": (rides.review_ratings_job, rides.REVIEW_RATINGS_SQL),
     "funnel_totals": (funnel.funnel_totals_job, funnel.FUNNEL_TOTALS_SQL),
     "ride_funnel": (funnel.ride_funnel_job, funnel.RIDE_FUNNEL_SQL),
+    "ride_journey": (funnel.ride_journey_job, funnel.RIDE_JOURNEY_SQL),
+    "funnel_by_segment": (funnel.funnel_by_segment_job, funnel.FUNNEL_BY_SEGMENT_SQL),
     "ab_metrics": (experiments.ab_metrics_job, experiments.AB_METRICS_SQL),
     "ab_daily_metrics": (experiments.ab_daily_metrics_job, experiments.AB_DAILY_METRICS_SQL),
     "ab_segment_metrics": (experiments.ab_segment_metrics_job, experiments.AB_SEGMENT_METRICS_SQL),
