@@ -157,15 +157,19 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(x.astype(float)) / self.temperature, -500, 500)))
 
 
+def draw_labels(labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``doc_id`` and ``quality`` of at most about ``sample`` labelled documents, drawn by a hash of their ids."""
+    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    part = min(1.0, sample / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(part * 1_000_000))
+
+
 def train(featured: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
-    """Fits the network on at most about ``sample`` labelled documents, drawn by a hash of their ids.
+    """Fits the network on a sample of the labelled documents.
 
     ``featured`` has ``doc_id`` and ``features``; ``labels`` has ``doc_id`` and ``quality``.
     """
-    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    part = min(1.0, sample / max(1, known.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
-    rows = featured.join(known.where(draw < int(part * 1_000_000)), "doc_id").select("doc_id", "features", "quality", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(5)).alias("fold"))
+    rows = featured.join(draw_labels(labels, sample), "doc_id").select("doc_id", "features", "quality", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(5)).alias("fold"))
     got = rows.toArrow().sort_by([("doc_id", "ascending")])
     x = np.frombuffer(b"".join(got["features"].to_pylist()), np.float32).reshape(-1, 2 * SIZE).astype(float)
     return Network(x, got["quality"].to_numpy().astype(float), got["fold"].to_numpy() == 0)
@@ -182,9 +186,13 @@ def score(packed: Column, network: Network) -> Column:
 
 
 def keep_likely_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents scored at ``least`` or more, with their columns unchanged."""
+    """The documents scored at ``least`` or more, with their columns unchanged.
+
+    The ids of the training sample, which has a fixed bound, go to the documents, so that no text is shuffled.
+    """
     table = word_vectors(docs)
-    featured = materialize(docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", features(F.col("text"), table).alias("features")), "features")
+    sample = F.broadcast(draw_labels(labels).select("doc_id"))
+    featured = materialize(docs.join(sample, "doc_id", "left_semi").select("doc_id", features(F.col("text"), table).alias("features")), "features")
     network = train(featured, labels)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     return docs.select(row, features(F.col("text"), table).alias("features")).where(score(F.col("features"), network) >= least).select("row.*")
