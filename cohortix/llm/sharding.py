@@ -33,7 +33,7 @@ def number_rows(df: DataFrame, *order: str) -> tuple[DataFrame, int]:
     """Adds ``row_number``, from 0 in the given order, and counts the rows.
 
     Rows are sorted into ranges; each keeps its place within its range, and
-    one small table with the size of each range gives the rest.
+    one small table with the size of each range, which is broadcast, gives the rest.
     """
     placed = materialize(
         df.repartitionByRange(*order)
@@ -47,7 +47,7 @@ def number_rows(df: DataFrame, *order: str) -> tuple[DataFrame, int]:
         before.append((r["__range"], total))
         total += r["size"]
     starts = df.sparkSession.createDataFrame(before, "__range int, __before long")
-    return placed.join(starts, "__range").withColumn("row_number", F.col("__before") + F.col("__place")).drop("__range", "__place", "__before"), total
+    return placed.join(F.broadcast(starts), "__range").withColumn("row_number", F.col("__before") + F.col("__place")).drop("__range", "__place", "__before"), total
 
 
 def permute(number: Column, total: int, seed: int = SEED) -> Column:
@@ -71,7 +71,7 @@ def permute(number: Column, total: int, seed: int = SEED) -> Column:
 
 
 def shard_documents(docs: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
-    """``docs`` (with ``doc_id``) with ``row_number``, ``shard`` and ``slot``."""
+    """``docs`` (with ``doc_id``) with ``row_number``, ``shard`` and ``slot``, which replace columns of these names."""
     numbered, total = number_rows(docs, "doc_id")
     place = permute(F.col("row_number"), total, seed)
     return (

@@ -223,6 +223,12 @@ def test_shards(docs, texts):
     assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(n)) for s, n in sizes.items())
 
 
+def test_shards_replace_columns_of_their_names(docs):
+    rows = sharding.shard_documents(docs.selectExpr("doc_id", "'old' AS shard", "'old' AS slot", "'old' AS row_number"), 4)
+    assert sorted(rows.columns) == ["doc_id", "row_number", "shard", "slot"]
+    assert sorted(r.row_number for r in rows.collect()) == list(range(docs.count()))
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 5, 17, 1000])
 def test_permutation_has_every_place_once(spark, total):
     places = spark.range(total).select(sharding.permute(F.col("id"), total).alias("p"))
