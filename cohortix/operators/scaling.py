@@ -41,21 +41,22 @@ def with_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
     return attach_row(df, bounds)
 
 
-def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
+def moments_row(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row with the mean and population standard deviation of each column."""
+    return bounds_row(df, cols, ("avg", "stddev_pop"))
+
+
+def standardize(df: DataFrame, cols: list[str], prefix: str = "z_", moments: DataFrame | None = None) -> DataFrame:
     """Population z-scores ``(x - mean) / stddev_pop`` for each column.
 
     A constant column becomes 0 everywhere. Booleans count as 0 and 1. The
-    z columns are added as ``<prefix><col>``.
+    z columns are added as ``<prefix><col>``. ``moments`` scales by the ``moments_row`` of other rows.
     """
-    num = df.withColumns({f"__x_{c}": F.col(c).cast("double") for c in cols})
-    b = bounds_row(num, [f"__x_{c}" for c in cols], ("avg", "stddev_pop"))
-    out = with_bounds(num, b)
-    out = out.withColumns(
-        {
-            f"{prefix}{c}": F.when(F.col(f"stddev_pop____x_{c}") == 0, F.lit(0.0)).otherwise(
-                (F.col(f"__x_{c}") - F.col(f"avg____x_{c}")) / F.col(f"stddev_pop____x_{c}")
-            )
-            for c in cols
-        }
-    )
-    return out.drop(*b.columns, *[f"__x_{c}" for c in cols])
+    moments = moments_row(df, cols) if moments is None else moments
+    z = {
+        f"{prefix}{c}": F.when(F.col(f"stddev_pop__{c}") == 0, F.lit(0.0)).otherwise(
+            (F.col(c).cast("double") - F.col(f"avg__{c}")) / F.col(f"stddev_pop__{c}")
+        )
+        for c in cols
+    }
+    return with_bounds(df, moments).withColumns(z).drop(*moments.columns)

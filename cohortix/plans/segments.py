@@ -276,7 +276,7 @@ def run_customer_segments(spark: SparkSession, features_path: str, output_dir: s
     return spark.read.parquet(output_dir)
 
 
-def _segmented(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def segmented_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Prepared features, z-scores and the segment assignment, from the exported file."""
     path = work_dir(spark, "features_csv")
     export_features(spark, _features(spark, data_dir), path)
@@ -289,7 +289,7 @@ def _segmented(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment assignment per cohort user."""
-    return _segmented(spark, data_dir)[2]
+    return segmented_cohort(spark, data_dir)[2]
 
 
 def gender_value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,24 +319,24 @@ def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_centers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment centres in standardised space."""
-    _, z, a = _segmented(spark, data_dir)
+    _, z, a = segmented_cohort(spark, data_dir)
     return cluster_centers(z, a)
 
 
 def cluster_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per segment."""
-    return cluster_sizes(_segmented(spark, data_dir)[2])
+    return cluster_sizes(segmented_cohort(spark, data_dir)[2])
 
 
 def cluster_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the thirteen profiled features per segment."""
-    p, _, a = _segmented(spark, data_dir)
+    p, _, a = segmented_cohort(spark, data_dir)
     return group_means(p, a, PROFILED)
 
 
 def cluster_means_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of all seventeen prepared columns per segment."""
-    p, _, a = _segmented(spark, data_dir)
+    p, _, a = segmented_cohort(spark, data_dir)
     return group_means(p, a, FEATURE_COLUMNS)
 
 
@@ -347,30 +347,30 @@ def feature_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures per segment and feature."""
-    p, _, a = _segmented(spark, data_dir)
+    p, _, a = segmented_cohort(spark, data_dir)
     return box_stats(long_features(p, a))
 
 
 def approx_cluster_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures from quantile sketches."""
-    p, _, a = _segmented(spark, data_dir)
+    p, _, a = segmented_cohort(spark, data_dir)
     return box_stats(long_features(p, a), approximate=True)
 
 
 def cluster_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users beyond their segment's box-plot fences."""
-    p, _, a = _segmented(spark, data_dir)
+    p, _, a = segmented_cohort(spark, data_dir)
     long = long_features(p, a)
     return box_outliers(long, box_stats(long))
 
 
 def cluster_perk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean perk scores per segment."""
-    _, _, a = _segmented(spark, data_dir)
+    _, _, a = segmented_cohort(spark, data_dir)
     return perk_scores_by_cluster(a, perk_scores(load_travel_tables(spark, data_dir)))
 
 
 def segment_perk_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assigned perks per segment."""
-    _, _, a = _segmented(spark, data_dir)
+    _, _, a = segmented_cohort(spark, data_dir)
     return perk_mix(a, assign_perks(perk_scores(load_travel_tables(spark, data_dir))))

@@ -330,7 +330,22 @@ def _mx(c: str) -> Column:
     return F.try_divide(F.col(c) - F.col(f"min__{c}"), F.col(f"max__{c}") - F.col(f"min__{c}"))
 
 
-def features_from_metrics(metrics: DataFrame, users: DataFrame, corrected: bool = False, as_of: str = AS_OF) -> DataFrame:
+def _with_length(metrics: DataFrame, corrected: bool) -> DataFrame:
+    return metrics.withColumn("__len", F.col("avg_session_total" if corrected else "avg_session"))
+
+
+def feature_bounds(metrics: DataFrame, corrected: bool = False) -> DataFrame:
+    """The one row of smallest and largest metrics that the features are scaled by."""
+    m = _with_length(metrics, corrected)
+    return attach_row(
+        bounds_row(m, ["ads", "ads_night", *SCALED]),
+        m.agg(F.max("num_sessions").alias("max__num_sessions"), F.max("__len").alias("max____len")),
+    )
+
+
+def features_from_metrics(
+    metrics: DataFrame, users: DataFrame, corrected: bool = False, as_of: str = AS_OF, bounds: DataFrame | None = None
+) -> DataFrame:
     """The 17-column feature row per user from the per-user metrics.
 
     ``session_intencity_index`` is (sessions div largest sessions) x
@@ -338,15 +353,9 @@ def features_from_metrics(metrics: DataFrame, users: DataFrame, corrected: bool
     the index is non-zero only for the users with the most sessions; the
     segmentation features are defined this way. ``corrected=True`` uses the
     fractional session ratio and the mean total session length instead.
+    ``bounds`` scales by the ``feature_bounds`` of other users.
     """
-    session_len = "avg_session_total" if corrected else "avg_session"
-    m = metrics.withColumn("__len", F.col(session_len))
-    scaled_inputs = ["ads", "ads_night", *SCALED]
-    b = attach_row(
-        bounds_row(m, scaled_inputs),
-        m.agg(F.max("num_sessions").alias("max__num_sessions"), F.max("__len").alias("max____len")),
-    )
-    x = with_bounds(m, b)
+    x = with_bounds(_with_length(metrics, corrected), feature_bounds(metrics, corrected) if bounds is None else bounds)
     if corrected:
         ratio = safe_div("num_sessions", "max__num_sessions")
     else:

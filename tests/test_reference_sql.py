@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortix.plans import bookings, experiment_checks, experiments, funnel, payments, perks, ride_load, riders, rides, travel
+from cohortix.plans import bookings, experiment_checks, experiments, forecasts, funnel, payments, perks, ride_load, riders, rides, travel, trips
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -47,6 +47,8 @@ CASES = {
     "time_to_first_ride": (riders.time_to_first_ride_job, riders.TIME_TO_FIRST_RIDE_SQL),
     "review_terms": (riders.review_terms_job, riders.REVIEW_TERMS_SQL),
     "ab_balance_check": (lambda spark, data_dir: experiment_checks.ab_balance_check_job(spark, data_dir).drop("p_value"), experiment_checks.AB_BALANCE_SQL),
+    "trip_ledger": (trips.trip_ledger_job, trips.TRIP_LEDGER_SQL),
+    "return_forecast": (forecasts.return_forecast_job, forecasts.RETURN_FORECAST_SQL),
     "rider_revenue_cohorts": (payments.rider_revenue_cohorts_job, payments.RIDER_REVENUE_COHORTS_SQL),
 }
 
