@@ -11,10 +11,11 @@ Two sink shapes are used:
 * append-only tables (deduplicated sessions) go to the file sink, which is
   exactly-once with the checkpoint;
 * running aggregates are emitted in update mode, and each micro-batch's
-  changed rows are written to ``<sink>/batch_id=<n>``. Writing a batch
+  changed rows are written to ``<sink>/log/batch_id=<n>``. Writing a batch
   again after a restart overwrites the same folder, so the sink is
   idempotent. :func:`latest_rows` reads the current table: the row of
-  each key from its latest batch.
+  each key from its latest batch. Every ``SNAPSHOT_EVERY`` batches the
+  current table is written as a snapshot, so that reading it costs the table and a few batches however long the stream runs.
 """
 
 from __future__ import annotations
@@ -24,11 +25,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cohortix.functions.dates import date_literal, ntz_literal
 from cohortix.functions.numeric import safe_div
+from cohortix.operators.upsert import compact, current
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SNAPSHOT_EVERY = 50
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -51,25 +55,26 @@ def write_append(stream: DataFrame, sink: str, checkpoint: str, available_now: b
     return _start(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 
-def write_changes(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Writes each micro-batch's updated aggregate rows to ``<sink>/batch_id=<n>``."""
+def write_changes(
+    stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, keys: list[str] | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
+    """Writes each micro-batch's updated aggregate rows to ``<sink>/log/batch_id=<n>``.
+
+    With ``keys``, the columns the stream aggregates by, every ``snapshot_every``-th batch is followed by a snapshot.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{sink}/log/batch_id={batch_id}")
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            compact(batch.sparkSession, sink, batch.schema, keys, batch_id)
 
     use_rocksdb_state(stream.sparkSession)
     return _start(stream.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The current table behind a change sink: per key, its row from the highest batch id."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, batch_id bigint")
-    changes = reader.parquet(sink)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
-    return latest.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
+def latest_rows(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
+    """The current table behind a change sink: per key, its row from the latest batch. Empty before the first batch."""
+    return current(spark, sink, StructType.fromDDL(schema), keys)
 
 
 # Stream transformations (source stream in, result stream out).

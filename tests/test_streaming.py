@@ -80,3 +80,20 @@ def test_signup_before_download_is_matched(spark):
     )
     rows = {(r["platform"], r["downloads"], r["signups"]) for r in live.signup_conversion(per_key).collect()}
     assert rows == {("ios", 1, 0), (None, 1, 1)}
+
+
+def test_snapshots_hold_the_current_table(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    ddl = "session_id string, user_id bigint, session_start string"
+    schema = "user_id bigint, num_sessions bigint, in_cohort boolean"
+    for part in range(5):
+        rows = [(f"{part}-{user}", user, "2023-01-05 10:00:00") for user in range(part + 1)]
+        _write(spark, rows, ddl, "sessions", f"{root}/src/p{part}")
+        counts = live.cohort_counts(_stream(spark, f"{root}/src", "sessions"), "2023-01-04", 1)
+        live.run_until_caught_up(lambda: live.write_changes(counts, f"{root}/sink", f"{root}/ckpt", keys=["user_id"], snapshot_every=2))
+        got = {r.user_id: r.num_sessions for r in live.latest_rows(spark, f"{root}/sink", ["user_id"], schema).collect()}
+        assert got == {user: part + 1 - user for user in range(part + 1)}
+    assert {r.upto for r in spark.read.parquet(f"{root}/sink/base").select("upto").distinct().collect()} == {1, 3}
+    # A snapshot alone serves the batches before it.
+    assert sorted(r.user_id for r in spark.read.parquet(f"{root}/sink/base/upto=3").collect()) == [0, 1, 2, 3]
+    assert live.latest_rows(spark, f"{root}/none", ["user_id"], schema).count() == 0
