@@ -4,7 +4,8 @@ Every ``LENGTH`` (50) byte string of the corpus belongs to a shard named by its
 minimiser, the smallest hash among its 16-byte strings. Neighbouring strings
 mostly share it, so a text falls into short segments, and equal strings reach the
 same shard wherever they occur. Minimisers that only one document has are left out first.
-A shard sorts the suffixes of its distinct segments (see ``suffix_sort``). In
+A shard sorts the suffixes of its distinct segments (see ``suffix_sort``), except those whose
+minimiser has surroundings that no other segment has: they share no string, and a growing corpus has ever more of them. In
 that order, equal strings are neighbours with a common prefix of ``LENGTH`` bytes or more,
 and the smallest id in such a run tells who had the string first.
 
@@ -39,14 +40,13 @@ LENGTH = 50
 GRAM = 16
 MOST_WINDOWS = 64
 SHARD_BYTES = 64 << 20
+# Bytes before and after a minimiser. Wherever it lies in a string, one of these surroundings lies in the string too.
+AROUND = [(before, max(0, LENGTH - GRAM - before - 8)) for before in range(0, LENGTH - GRAM + 1, 9)]
 SLICE = 1 << 16  # keeps the working arrays in the processor's cache
 
 
-def minimisers(data: np.ndarray) -> np.ndarray:
-    """The minimiser of the ``LENGTH`` bytes from each position on."""
-    count = len(data) - LENGTH + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each position on."""
     data = np.ascontiguousarray(data)
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).copy()
     low = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
@@ -54,6 +54,15 @@ def minimisers(data: np.ndarray) -> np.ndarray:
     low *= np.uint64(0xC2B2AE3D27D4EB4F)
     low ^= low >> np.uint64(32)
     low *= np.uint64(0x94D049BB133111EB)
+    return low
+
+
+def minimisers(data: np.ndarray) -> np.ndarray:
+    """The minimiser of the ``LENGTH`` bytes from each position on."""
+    count = len(data) - LENGTH + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    low = _gram_hashes(data)
     width, span = LENGTH - GRAM + 1, 1
     while span * 2 <= width:
         low = np.minimum(low[:-span], low[span:])
@@ -122,6 +131,26 @@ def _large_minimisers(docs: Block, keys: np.ndarray, low: np.ndarray, start: np.
     return np.where(sizes >= least, sizes, 0)
 
 
+def alike(text: np.ndarray, offsets: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Which segments have the surroundings of their minimiser ``low`` in common with another one.
+
+    All that share a string do, while those that merely contain the same frequent phrase mostly do not.
+    """
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for i, j, part, bounds in words.slices(text, offsets, SLICE):
+        grams = _gram_hashes(part)
+        segment = np.repeat(np.arange(j - i), np.diff(bounds))[: len(grams)]
+        at = np.flatnonzero(grams == low[i:j][segment])
+        segment = segment[at]
+        for before, after in AROUND:
+            inside = (at - before >= bounds[segment]) & (at + GRAM + after <= bounds[segment + 1])
+            keys.append(words.span_hashes(part, at[inside] - before, at[inside] + GRAM + after))
+            owners.append(segment[inside] + i)
+    out = np.zeros(len(low), bool)
+    out[np.concatenate(owners)[words.repeated(np.concatenate(keys))]] = True
+    return out
+
+
 def first_documents(text: np.ndarray, begin: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For every string of every segment, the smallest id of a segment that has it.
 
@@ -170,6 +199,9 @@ def _answer(messages: pa.Table) -> pa.Table:
     low = minimisers(eight.reshape(-1))[::LENGTH] if len(one) else np.zeros(0, np.uint64)
     several = np.flatnonzero(~single[one])
     contested = several[words.repeated(low[several])]
+    if len(contested):
+        size = length[one[contested]]
+        contested = contested[alike(take_spans(text, begin[one[contested]], size), np.concatenate([[0], np.cumsum(size)]), low[contested])]
     width = counts[one]
     earlier = np.repeat(first, width)
     bounds = np.concatenate([[0], np.cumsum(width)])

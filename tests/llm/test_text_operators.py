@@ -266,3 +266,16 @@ def test_checksums_of_the_tables(spark, small_dir):
     assert {r.doc_id: r.decoded_sha256 for r in rows} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()}
     rows = sharding.shards_job(spark, small_dir).collect()
     assert {r.doc_id: r.text_crc32 for r in rows} == {i: zlib.crc32(t.encode()) for i, t in texts.items()}
+
+
+def test_only_segments_that_can_share_a_string_are_sorted():
+    # Made-up bytes: one frequent phrase in ever new surroundings, and one string that two segments share.
+    random = np.random.default_rng(5)
+    phrase = b"as a matter of fact"
+    texts = [random.bytes(40) + phrase + random.bytes(40) for _ in range(300)]
+    shared = random.bytes(20) + phrase + random.bytes(11)
+    texts += [random.bytes(20) + shared + random.bytes(29), random.bytes(29) + shared + random.bytes(20)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.arange(len(texts) + 1) * 99
+    low = repeated_bytes._gram_hashes(np.frombuffer(phrase[:16], np.uint8))
+    assert np.flatnonzero(repeated_bytes.alike(data, offsets, np.repeat(low, len(texts)))).tolist() == [300, 301]
