@@ -66,14 +66,13 @@ def _snapshot_version(spark: SparkSession, root: str, before: int | None = None)
     return marks.agg(F.max("upto")).first()[0]
 
 
-def current(
-    spark: SparkSession, root: str, schema: StructType, keys: list[str], before: int | None = None
-) -> DataFrame:
-    """The keyed table as of its last merged batch, or as it was before batch ``before``.
+def stored_versions(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """Every stored row that may be the newest of its key, with its batch as ``VERSION``.
 
-    Batch folders are kept after compaction, so the table before any batch
-    can be rebuilt, which lets a batch be replayed against the state it
-    first met.
+    ``schema`` may name only some of the columns. With ``before``, only
+    batches before that one count. Batch folders are kept after compaction, so
+    the table before any batch can be rebuilt, which lets a batch be replayed
+    against the state it first met.
     """
     upto = _snapshot_version(spark, root, before)
     parts: list[DataFrame] = []
@@ -88,11 +87,18 @@ def current(
             log = log.where(F.col("batch_id") < before)
         parts.append(log.withColumnRenamed("batch_id", VERSION))
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], _with_field(schema, VERSION))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return newest_per_key(rows, keys).select(*schema.fieldNames())
+    return rows
+
+
+def current(
+    spark: SparkSession, root: str, schema: StructType, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """The keyed table as of its last merged batch, or as it was before batch ``before``."""
+    return newest_per_key(stored_versions(spark, root, schema, before), keys).select(*schema.fieldNames())
 
 
 def compact(spark: SparkSession, root: str, schema: StructType, keys: list[str], upto: int) -> None:

@@ -5,7 +5,7 @@ Three maintained tables, each safe to re-run after a stop:
 * the sessions table, merged batch by batch on session_id
   (:func:`apply_session_batch`);
 * per-user activity totals, where each batch recomputes only the users it
-  touches, from the merged sessions (:func:`apply_activity_batch`);
+  touches (:func:`apply_activity_batch`);
 * the ride funnel, stored split by download day, where each batch
   recomputes and replaces only the days it touches
   (:func:`refresh_funnel_days`).
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from cohortix.operators.upsert import compact, current, merge_batch
+from cohortix.operators.joins import may_match
+from cohortix.operators.upsert import compact, current, merge_batch, newest_per_key, stored_versions
 from cohortix.plans.funnel import ride_funnel
 from cohortix.sources.schemas import RIDE_TABLES, SESSIONS, TABLES
 from cohortix.sources.workspace import materialize
@@ -40,6 +41,9 @@ ACTIVITY = StructType(
     ]
 )
 
+# The session columns that the totals need.
+ACTIVITY_SOURCE = StructType([SESSIONS[c] for c in ("session_id", "user_id", "trip_id", "session_start", "page_clicks")])
+
 FUNNEL_COLUMNS = ["funnel_step", "funnel_name", "platform", "age_range", "download_dt", "user_count", "ride_count"]
 
 
@@ -69,24 +73,68 @@ def activity_totals(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _combined(totals: DataFrame) -> DataFrame:
+    """Adds up totals of the same user."""
+    return totals.groupBy("user_id").agg(
+        F.sum("num_sessions").alias("num_sessions"),
+        F.sum("num_trips").alias("num_trips"),
+        F.min("first_session_start").alias("first_session_start"),
+        F.max("last_session_start").alias("last_session_start"),
+        F.sum("total_page_clicks").alias("total_page_clicks"),
+    )
+
+
+def _recomputed_totals(spark: SparkSession, root: str, users: DataFrame, batch_id: int) -> DataFrame:
+    """Totals of some users from all their sessions, as of a batch."""
+    versions = stored_versions(spark, f"{root}/sessions", ACTIVITY_SOURCE, before=batch_id + 1)
+    # A newer row of a session may name another user, so all rows of these users' sessions are compared.
+    theirs = may_match(versions, may_match(versions, users, "user_id"), "session_id")
+    return activity_totals(newest_per_key(theirs, SESSION_KEY)).join(users, USER_KEY, "left_semi")
+
+
 def apply_activity_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
     """Merges a session batch and refreshes the totals of the users it touches.
 
-    Touched users are those of the batch rows and those of the stored rows
-    the batch replaces (a replaced row may have named another user), read
-    from the stored table as it was before this batch, so a replay after a
-    stop between the two merges finds them again. Their totals are
-    recomputed from the merged sessions and merged into the totals table at
-    ``<root>/activity`` under the same batch id, so a session seen in two
-    batches still counts once and a replay changes nothing.
+    Sessions seen for the first time are added to their users' totals as they
+    were before this batch; a session that came before with the same values
+    adds nothing. Where the batch changes a session, the totals of
+    the user it named and the user it names are recomputed from their sessions.
+    The totals go to ``<root>/activity`` under the same batch id, and all is
+    compared with the tables as they were before the batch, so a replay after a
+    stop between the two merges changes nothing. Stored rows that have nothing
+    to do with the batch are read but not shuffled.
     """
     apply_session_batch(batch, root, batch_id)
-    stored = spark.read.schema(SESSIONS).parquet(f"{root}/sessions/log/batch_id={batch_id}")
-    before = current(spark, f"{root}/sessions", SESSIONS, SESSION_KEY, before=batch_id)
-    replaced = before.join(stored.select(*SESSION_KEY), SESSION_KEY, "left_semi").select("user_id")
-    touched = stored.select("user_id").unionByName(replaced).where(F.col("user_id").isNotNull()).distinct()
-    # Totals first: a busy account is one row by the time it meets the touched users.
-    totals = activity_totals(sessions_table(spark, root)).join(touched, USER_KEY, "left_semi")
+    stored = spark.read.schema(ACTIVITY_SOURCE).parquet(f"{root}/sessions/log/batch_id={batch_id}")
+    before = stored_versions(spark, f"{root}/sessions", ACTIVITY_SOURCE, before=batch_id)
+    replaced = newest_per_key(may_match(before, stored, "session_id"), SESSION_KEY)
+    values = [c for c in stored.columns if c not in SESSION_KEY]
+    pairs = stored.join(replaced.select("session_id", F.struct(*values).alias("old")), SESSION_KEY, "left")
+    new = F.col("old").isNull()
+    changed = ~new & ~F.struct(*values).eqNullSafe(F.col("old"))
+    named = F.array(
+        F.struct("user_id", new.alias("new"), changed.alias("changed")),
+        F.struct(F.col("old.user_id").alias("user_id"), F.lit(False).alias("new"), changed.alias("changed")),
+    )
+    rows = pairs.select(F.explode(named).alias("named"), "trip_id", "session_start", "page_clicks")
+    added = F.col("named.new")
+    touched = materialize(
+        rows.where(F.col("named.user_id").isNotNull()).groupBy(F.col("named.user_id").alias("user_id")).agg(
+            F.count_if(added).alias("num_sessions"),
+            F.count(F.when(added, F.col("trip_id"))).alias("num_trips"),
+            F.min(F.when(added, F.col("session_start"))).alias("first_session_start"),
+            F.max(F.when(added, F.col("session_start"))).alias("last_session_start"),
+            F.coalesce(F.sum(F.when(added, F.col("page_clicks"))), F.lit(0)).cast("bigint").alias("total_page_clicks"),
+            F.bool_or("named.changed").alias("changed"),
+        ),
+        "touched-users",
+    )
+    growing = touched.where(~F.col("changed")).drop("changed")
+    known = newest_per_key(may_match(stored_versions(spark, f"{root}/activity", ACTIVITY, before=batch_id), growing, "user_id"), USER_KEY)
+    totals = _combined(growing.unionByName(known.join(growing, USER_KEY, "left_semi")))
+    others = touched.where("changed").select("user_id")
+    if not others.isEmpty():
+        totals = totals.unionByName(_recomputed_totals(spark, root, others, batch_id))
     merge_batch(totals, f"{root}/activity", USER_KEY, batch_id)
 
 

@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cohortix.operators.joins import may_match
 from cohortix.plans import funnel, incremental
 from cohortix.sources.schemas import RIDE_TABLES, SESSIONS
 from cohortix.sources.tables import load_many
@@ -82,3 +83,28 @@ def test_funnel_refresh_rewrites_only_touched_days(spark, small_dir):
     new_day = incremental.funnel_table(spark, root).where(F.col("download_dt") == F.lit("2030-06-01").cast("date"))
     assert new_day.count() == 7
     assert _rows(new_day.where("funnel_step = 0"), ["user_count"]) == [(1,)]
+
+
+def test_filter_before_a_join_keeps_all_matches_and_shuffles_no_large_table(spark):
+    table = spark.range(100_000).withColumn("text", F.concat(F.lit("row "), "id"))
+    few = spark.createDataFrame([(f"row {i * 7}",) for i in range(100)] + [(None,), ("row 7",)], "text string")
+    near = may_match(table, few, "text")
+    ids = {r.id for r in near.collect()}
+    assert {i * 7 for i in range(100)} <= ids and len(ids) < 150
+    assert near.columns == table.columns
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_totals_follow_sessions_that_change(spark):
+    root = tempfile.mkdtemp(prefix="upsert-")
+    first = [(f"s{i}", i % 4, None, f"2023-01-{i + 1:02} 10:00:00", i) for i in range(20)]
+    # Sent again unchanged, moved to another user, its earliest start moved, its user lost, and new.
+    second = [first[8], ("s9", 2, "t", "2022-12-01 10:00:00", 1), ("s0", 0, None, "2023-03-01 10:00:00", None),
+              ("s7", None, None, "2023-01-08 10:00:00", 7), ("s30", 9, "t", None, None), ("s31", 1, None, "2023-02-01 10:00:00", 4)]
+    for batch_id, rows in enumerate([first, second, second[:2]]):
+        for _ in range(2):
+            incremental.apply_activity_batch(spark, _sessions(spark, rows), root, batch_id)
+        expected = incremental.activity_totals(incremental.sessions_table(spark, root))
+        cols = [f.name for f in incremental.ACTIVITY.fields]
+        assert _rows(incremental.activity_table(spark, root), cols) == _rows(expected, cols)
