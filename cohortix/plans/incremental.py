@@ -161,6 +161,11 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/raw/{name}").drop("batch_id")
 
 
+def _matching(df: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a smaller one; only these are shuffled."""
+    return may_match(df, others, key).join(others, key, "left_semi")
+
+
 def touched_days(batch: dict[str, DataFrame], seen: dict[str, DataFrame]) -> DataFrame:
     """Download days whose funnel rows a batch can change.
 
@@ -169,9 +174,7 @@ def touched_days(batch: dict[str, DataFrame], seen: dict[str, DataFrame]) -> Dat
     up from one of its downloads. ``seen`` holds every row received so far,
     the batch included.
     """
-    rides_of_charges = seen["ride_requests"].join(
-        batch["ride_transactions"].select("ride_id").distinct(), "ride_id", "left_semi"
-    )
+    rides_of_charges = _matching(seen["ride_requests"], batch["ride_transactions"].select("ride_id").distinct(), "ride_id")
     users = (
         batch["signups"].select("user_id")
         .unionByName(batch["ride_requests"].select("user_id"))
@@ -180,15 +183,17 @@ def touched_days(batch: dict[str, DataFrame], seen: dict[str, DataFrame]) -> Dat
         .where(F.col("user_id").isNotNull())
         .distinct()
     )
+    users = materialize(users, "touched-users")  # each list is read twice, for the filter and for the join
     keys = (
         batch["app_downloads"].select("app_download_key")
         .unionByName(batch["signups"].select(F.col("session_id").alias("app_download_key")))
         .unionByName(
-            seen["signups"].join(users, "user_id", "left_semi").select(F.col("session_id").alias("app_download_key"))
+            _matching(seen["signups"], users, "user_id").select(F.col("session_id").alias("app_download_key"))
         )
         .distinct()
     )
-    downloads = seen["app_downloads"].join(keys, "app_download_key", "left_semi")
+    keys = materialize(keys, "touched-keys")
+    downloads = _matching(seen["app_downloads"], keys, "app_download_key")
     return downloads.select(F.to_date("download_ts").alias("download_dt")).distinct()
 
 
@@ -206,17 +211,18 @@ def refresh_funnel_days(spark: SparkSession, batch: dict[str, DataFrame], root:
         )
     seen = {name: _raw(spark, root, name) for name in RIDE_TABLES}
     mine = {name: spark.read.schema(TABLES[name]).parquet(f"{root}/raw/{name}/batch_id={batch_id}") for name in RIDE_TABLES}
-    days = touched_days(mine, seen)
+    days = materialize(touched_days(mine, seen), "touched-days")
     # At most one row per calendar day, so the day list is small at any scale.
     downloads = seen["app_downloads"].join(
         F.broadcast(days), F.to_date(seen["app_downloads"]["download_ts"]) == days["download_dt"], "left_semi"
     )
     keys = downloads.select(F.col("app_download_key").alias("session_id"))
-    signups = materialize(seen["signups"].join(keys, "session_id", "left_semi"), "touched-signups")
+    # The funnel joins all of these exactly, so a few rows too many do no harm here.
+    signups = materialize(may_match(seen["signups"], keys, "session_id"), "touched-signups")
     users = signups.select("user_id")
-    rides = seen["ride_requests"].join(users, "user_id", "left_semi")
-    charges = seen["ride_transactions"].join(rides.select("ride_id"), "ride_id", "left_semi")
-    reviews = seen["reviews"].join(users, "user_id", "left_semi")
+    rides = may_match(seen["ride_requests"], users, "user_id")
+    charges = may_match(seen["ride_transactions"], rides, "ride_id")
+    reviews = may_match(seen["reviews"], users, "user_id")
     funnel = ride_funnel(downloads, signups, rides, charges, reviews)
     (
         funnel.write.mode("overwrite")
