@@ -32,15 +32,26 @@ from cohortix.functions.numeric import safe_div
 from cohortix.operators.upsert import compact, current
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A batch saves the changes it made to the state instead of copying state files, and no key is looked up again only to count keys.
+ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 SNAPSHOT_EVERY = 50
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keeps streaming state in RocksDB (off-heap, spills to disk) unless a provider is already chosen."""
+    """Keeps streaming state in RocksDB (off-heap, spills to disk) unless a provider is already chosen.
+
+    Settings of RocksDB that the session has already are kept.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    for key, value in ROCKSDB_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -4,6 +4,7 @@ late and repeated rows are handled, and signups may arrive before their download
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,16 @@ def test_snapshots_hold_the_current_table(spark):
     # A snapshot alone serves the batches before it.
     assert sorted(r.user_id for r in spark.read.parquet(f"{root}/sink/base/upto=3").collect()) == [0, 1, 2, 3]
     assert live.latest_rows(spark, f"{root}/none", ["user_id"], schema).count() == 0
+
+
+def test_state_looks_up_each_session_once_and_saves_changes(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    rows = [(f"s{i}", i % 3, "2023-01-05 10:00:00") for i in range(50)]
+    _write(spark, rows, "session_id string, user_id bigint, session_start string", "sessions", f"{root}/src/p1")
+    counts = live.cohort_counts(_stream(spark, f"{root}/src", "sessions"), "2023-01-04", 7)
+    query = live.write_changes(counts, f"{root}/sink", f"{root}/ckpt")
+    query.awaitTermination()
+    dedupe = next(o for o in query.recentProgress[0]["stateOperators"] if o["operatorName"] == "dedupe")
+    assert dedupe["numRowsUpdated"] == 50
+    assert dedupe["customMetrics"]["rocksdbGetCount"] == 50
+    assert list(Path(f"{root}/ckpt/state").rglob("*.changelog"))
