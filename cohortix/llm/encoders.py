@@ -8,6 +8,7 @@ pieces it knows, from task to task.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import os
 from collections.abc import Callable
@@ -40,12 +41,23 @@ def json_encoder(content: bytes) -> PieceEncoder:
     def make() -> PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         tokenizer = Tokenizer.from_str(content.decode())
         tokenizer.encode_special_tokens = True
         byte_level = tokenizer.normalizer is None
         encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return PieceEncoder(encode, "\n" if byte_level else " \x01 ", byte_level)
+        model, as_bytes = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        # The model knows each byte as a character of its own.
+        names = {b: c for i in range(32, 0x180) for b, c in zip(chr(i).encode(), as_bytes.pre_tokenize_str(chr(i))[0][0])}
+        table = "".join(names.get(b, "\n") for b in range(256))
+
+        def encode_words(latin: list[str]) -> list[list[int]]:
+            # The library takes longer to normalise and split a text than its model takes for the words, and these are whole.
+            text = "\n".join(latin) if byte_level else "\n".join(latin).lower()
+            return [[token.id for token in model.tokenize(word)] for word in codecs.charmap_decode(text.encode(), "strict", table)[0].split("\n")]
+
+        return PieceEncoder(encode, "\n" if byte_level else " \x01 ", byte_level, encode_words)
 
     return _kept("json", content, make)
 

@@ -8,7 +8,9 @@ cutting, hashing and looking up run on whole arrays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -18,6 +20,10 @@ from cohortix.llm.blocks import take_spans
 # U+0085 and U+00A0 have two bytes; these white space characters have three.
 _WIDE_THREE = [int.from_bytes(chr(c).encode(), "big") for c in (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 _WIDE_LEAD = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_SIGN = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
+# Latin letters whose small forms are Latin letters too.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſ]+")
+_ALNUM = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, blanks: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,16 +69,35 @@ def _wide_blanks(data: np.ndarray) -> np.ndarray | None:
     return out[: len(data)]
 
 
+def cut_signs(data: np.ndarray, begin: np.ndarray, end: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cuts pieces further, before each ASCII sign that follows a Latin letter or a digit.
+
+    Every tokeniser used here cuts there too. A word then is one piece, whatever
+    punctuation follows it, so far fewer pieces are new.
+    """
+    at = np.flatnonzero(_SIGN[data[1:]] & ~_SIGN[data[:-1]] & ~words.BLANK[data[:-1]]) + 1
+    last, lead = data[at - 1], data[np.maximum(at - 2, 0)]
+    # U+00C0 to U+017F are letters of two bytes, but for the signs of multiplication and division. The small form of U+0130 ends in a mark.
+    latin = (last >= 0x80) & (((lead == 0xC3) & (last != 0x97) & (last != 0xB7)) | ((lead == 0xC4) & (last != 0xB0)) | (lead == 0xC5))
+    at = at[_ALNUM[last] | latin]
+    piece = np.searchsorted(begin, at, "right") - 1
+    inside = (piece >= 0) & (begin[piece] < at) & (at < end[piece]) if len(begin) else np.zeros(len(at), bool)
+    at, piece = at[inside], piece[inside]
+    cuts = np.searchsorted(piece, first)
+    return np.insert(begin, piece + 1, at), np.insert(end, piece, at), first + cuts
+
+
 class PieceEncoder:
     """Encodes texts with a function that encodes a list of strings, calling it once for most distinct pieces.
 
     ``separator`` is a string that always becomes one token of its own
-    between two pieces; pieces are encoded many at a time, joined by it. The
+    between two pieces; pieces are encoded many at a time, joined by it. Pieces that match
+    ``LATIN_WORD`` go to ``encode_words`` instead, which need not split them. The
     memory for known pieces is fixed; a piece that was displaced is encoded again.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], separator: str, blanks: bool, slots: int = 1 << 21):
-        self.encode, self.separator, self.blanks, self.slots = encode, separator, blanks, slots
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], separator: str, blanks: bool, encode_words: Callable[[list[str]], list[list[int]]], slots: int = 1 << 21):
+        self.encode, self.separator, self.blanks, self.encode_words, self.slots = encode, separator, blanks, encode_words, slots
         (self.mark,) = encode([f"a{separator}a"])[0][1:-1]
         self.clear()
 
@@ -83,23 +108,26 @@ class PieceEncoder:
     def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, one after the other, and how many each has."""
         own = self.separator.strip(" ")
-        plain = [i for i, p in enumerate(pieces) if own not in p and not p.isspace()]
         results: list = [None] * len(pieces)
+        latin = [i for i, p in enumerate(pieces) if LATIN_WORD.fullmatch(p)]
+        for i, ids in zip(latin, self.encode_words([pieces[i] for i in latin])):
+            results[i] = ids
+        plain = [i for i, p in enumerate(pieces) if results[i] is None and own not in p and not p.isspace()]
         groups = [plain[a : a + 500] for a in range(0, len(plain), 500)]
         for group, ids in zip(groups, self.encode([self.separator.join(pieces[i] for i in g) for g in groups])):
             ids = np.array(ids, np.uint32)
             marks = np.flatnonzero(ids == self.mark)
             if len(marks) == len(group) - 1:
                 for i, a, b in zip(group, [0, *(marks + 1)], [*marks, len(ids)]):
-                    results[i] = ids[a:b]
+                    results[i] = ids[a:b].tolist()
         rest = [i for i, r in enumerate(results) if r is None]
         for i, ids in zip(rest, self.encode([pieces[i] for i in rest])):
-            results[i] = np.array(ids, np.uint32)
-        return np.concatenate(results), np.fromiter(map(len, results), np.int64, len(results))
+            results[i] = ids
+        return np.fromiter(chain.from_iterable(results), np.uint32), np.fromiter(map(len, results), np.int64, len(results))
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, one after the other, and where each text's ids begin (one more entry for the end)."""
-        begin, end, first = cut_pieces(data, offsets, self.blanks)
+        begin, end, first = cut_signs(data, *cut_pieces(data, offsets, self.blanks))
         keys = words.span_hashes(data, begin, end)
         slot = (keys & np.uint64(self.slots - 1)).astype(np.int64)
         start, size = self.start[slot], self.size[slot]

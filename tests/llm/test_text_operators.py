@@ -183,6 +183,24 @@ def test_long_words_alike_under_polynomial_hashes(spark, letters):
         assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == _library(name, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_once_whatever_sign_follows(name):
+    encoder = json_encoder(vocabulary(name))
+    encoder.clear()
+    encoder(*flat(pa.array([" " + " ".join("Wört" + "a" * n + sign for n in range(30) for sign in ".,;:!?")])))
+    assert np.count_nonzero(encoder.keys) <= 30 + 6
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_signs_next_to_letters(name):
+    """Made-up texts that join letters, digits, signs and marks in every order."""
+    parts = ["don't", "'s", "'", "''re", "Ab", "é", "e\u0301", "İ", "ı", "ſ", "ß", "×", "÷", "Ÿ", "Ωσς", "ж", "漢", "7", "٣", "²", "…", ".", "=", "\u0338", "_", "\u2003", " ", "  ", "\n", "\x01", "\x7f", "<|endoftext|>"]
+    rng = np.random.default_rng(7)
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(1, 12, 4000)] + [a + b for a in parts for b in parts] + [f" a{chr(i)}.{chr(i)}" for i in range(1, 0x250)]
+    ids, bounds = json_encoder(vocabulary(name))(*flat(pa.array(texts)))
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == _library(name, texts)
+
+
 def test_token_files(spark, docs, texts, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "files"), vocabulary("byte_bpe_50k.json"), 2)
     got = {r.doc_id: r for r in token_files.read_token_files(spark, str(tmp_path / "files")).collect()}
